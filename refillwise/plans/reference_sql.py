@@ -204,3 +204,210 @@ SELECT id, name, address_line1, address_line2, county, city, state, zip_code, ag
   maritial_status, occupation, annual_income_grade, patient_condition, no_of_dependant,
   price_sensitivity_score, awareness_score, coverage_confusion_score, refill_reminder_score, adherence_score
 FROM scored"""
+
+# ---------------------------------------------------------------- reports
+
+ADHERENCE_BY_STATE_SQL = f"""WITH {_SCORES_CTE}
+SELECT state, count(*) AS patients, count(adherence_score) AS scored, avg(adherence_score) AS avg_adherence,
+  min(adherence_score) AS min_adherence, max(adherence_score) AS max_adherence
+FROM scored GROUP BY state"""
+
+TOP_ADHERENCE_BY_STATE_SQL = f"""WITH {_SCORES_CTE}
+SELECT state, CAST(rn AS INTEGER) AS rank, id, adherence_score FROM (
+  SELECT state, id, adherence_score,
+    row_number() OVER (PARTITION BY state ORDER BY adherence_score DESC, id ASC) AS rn
+  FROM scored WHERE adherence_score IS NOT NULL) WHERE rn <= 10"""
+
+ADHERENCE_HISTOGRAM_SQL = f"""WITH {_SCORES_CTE}
+SELECT least(floor(adherence_score * 10.0::DOUBLE), 9) / 10.0::DOUBLE AS bucket, count(*) AS patients
+FROM scored GROUP BY 1"""
+
+CHANNEL_ENGAGEMENT_SUMMARY_SQL = """SELECT channel, count(*) AS events, count(DISTINCT patient_id) AS patients,
+  CASE WHEN count(refill_reminder_response) = 0 THEN NULL
+       ELSE count_if(refill_reminder_response) / count(refill_reminder_response) END AS response_rate,
+  avg(session_duration) AS avg_session
+FROM activity_log GROUP BY channel"""
+
+EVENT_OUTCOME_MIX_SQL = """WITH c AS (
+  SELECT lower(event_type) AS event_type, lower(event_outcome) AS event_outcome, count(*) AS events
+  FROM activity_log GROUP BY 1, 2)
+SELECT event_type, event_outcome, events, events / sum(events) OVER (PARTITION BY event_type) AS share FROM c"""
+
+_MATRIX_COLUMNS = (
+    "id", "name", "address_line1", "address_line2", "county", "city", "state", "zip_code", "age", "email",
+    "phone", "gender", "maritial_status", "occupation", "annual_income_grade", "patient_condition",
+    "no_of_dependant", "price_sensitivity_score", "awareness_score", "coverage_confusion_score",
+    "refill_reminder_score", "adherence_score",
+)
+
+COLUMN_COMPLETENESS_SQL = f"""WITH {_SCORES_CTE}
+SELECT column_name, non_null_count FROM (
+  UNPIVOT (SELECT {", ".join(f"count({c}) AS {c}" for c in _MATRIX_COLUMNS)} FROM scored)
+  ON {", ".join(_MATRIX_COLUMNS)} INTO NAME column_name VALUE non_null_count)"""
+
+_PATIENT_COLUMNS = _MATRIX_COLUMNS[:17]
+
+TABLE_PREVIEW_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _PATIENT_COLUMNS)})
+  AS INTEGER) AS position, id, name, state, age, gender, annual_income_grade
+FROM (SELECT * FROM patient_dtl ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _PATIENT_COLUMNS)} LIMIT 5)"""
+
+# ---------------------------------------------------------------- data quality
+
+ACTIVITY_QUARANTINE_SQL = f"""WITH {_PARSED_CTE},
+ids AS (SELECT DISTINCT id AS pid FROM patient_dtl),
+cnt AS (SELECT id AS cid, count(*) AS n FROM activity_log GROUP BY id),
+x AS (
+  SELECT p.id, p.patient_id, p.event_type, p.time_stamp, list_filter([
+    CASE WHEN p.patient_id IS NULL THEN 'null_patient' END,
+    CASE WHEN p.patient_id IS NOT NULL AND ids.pid IS NULL THEN 'unknown_patient' END,
+    CASE WHEN p.time_stamp IS NULL THEN 'missing_time' END,
+    CASE WHEN p.time_stamp IS NOT NULL AND p.event_time IS NULL THEN 'bad_time' END,
+    CASE WHEN cnt.n > 1 THEN 'repeated_id' END,
+    CASE WHEN NOT coalesce(lower(p.event_type) IN ('coverage_check', 'reminder', 'refill_request', 'info_page_view'),
+      false) THEN 'unknown_type' END], lambda v: v IS NOT NULL) AS issues
+  FROM parsed p LEFT JOIN ids ON p.patient_id = ids.pid LEFT JOIN cnt ON p.id = cnt.cid)
+SELECT * FROM x WHERE len(issues) > 0"""
+
+PATIENT_VALIDATION_SQL = f"""WITH g AS (SELECT *, {_GRADE} AS gv, count(*) OVER (PARTITION BY id) AS n FROM patient_dtl),
+x AS (
+  SELECT g.id, g.annual_income_grade, g.zip_code, list_filter([
+    CASE WHEN g.n > 1 THEN 'repeated_id' END,
+    CASE WHEN g.annual_income_grade IS NULL THEN 'grade_missing' END,
+    CASE WHEN g.annual_income_grade IS NOT NULL AND g.gv IS NULL THEN 'grade_unreadable' END,
+    CASE WHEN g.gv IS NOT NULL AND b.grade IS NULL THEN 'grade_without_band' END,
+    CASE WHEN g.zip_code IS NOT NULL AND NOT regexp_full_match(g.zip_code, '[0-9]{{5}}') THEN 'zip_not_five_digits' END
+  ], lambda v: v IS NOT NULL) AS issues
+  FROM g LEFT JOIN (SELECT DISTINCT grade FROM income_range_grade) b ON g.gv = CAST(b.grade AS DOUBLE))
+SELECT * FROM x WHERE len(issues) > 0"""
+
+DUPLICATE_PATIENT_IDS_SQL = f"""WITH d AS (
+  SELECT {", ".join(_PATIENT_COLUMNS)}, count(*) AS k FROM patient_dtl GROUP BY ALL)
+SELECT id, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS distinct_rows,
+  list_sort(list_distinct(list(annual_income_grade))) AS grades
+FROM d GROUP BY id HAVING sum(k) >= 2"""
+
+ORPHAN_EVENTS_SQL = f"""WITH {_PARSED_CTE}
+SELECT patient_id, count(*) AS events, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM parsed WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT id FROM patient_dtl)
+GROUP BY patient_id"""
+
+PATIENTS_WITHOUT_ACTIVITY_SQL = """SELECT id, count(*) AS patient_rows FROM patient_dtl
+WHERE id NOT IN (SELECT patient_id FROM activity_log WHERE patient_id IS NOT NULL) GROUP BY id"""
+
+_CATEGORICAL = (
+    "county", "city", "zip_code", "state", "gender", "maritial_status", "occupation", "patient_condition",
+    "annual_income_grade", "no_of_dependant",
+)
+
+
+def _level_pairs(table: str, columns: tuple[str, ...]) -> str:
+    parts = []
+    for f in _CATEGORICAL:
+        value = f"CAST({f} AS VARCHAR)" if f in columns else "CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT '{f}' AS feature, {value} AS level FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+_LEVELS_CTE = f"""pairs AS ({_level_pairs("patient_dtl", _CATEGORICAL)}),
+counts AS (SELECT feature, level, count(*) AS level_count FROM pairs WHERE level IS NOT NULL GROUP BY ALL),
+levels AS (
+  SELECT feature, level, level_count, CAST(rn AS INTEGER) AS level_rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY feature ORDER BY level_count DESC, level ASC) AS rn FROM counts)
+  WHERE rn <= 100)"""
+
+ENCODE_CATEGORICALS_SQL = f"WITH {_LEVELS_CTE} SELECT * FROM levels"
+
+UNSEEN_REQUEST_LEVELS_SQL = f"""WITH {_LEVELS_CTE},
+req AS ({_level_pairs("patient_requests", tuple(c for c in _CATEGORICAL if c != "county"))})
+SELECT r.feature, count(*) AS n_rows,
+  count_if(r.level IS NOT NULL AND l.level IS NULL) AS unseen,
+  count_if(r.level IS NULL) AS missing
+FROM req r LEFT JOIN levels l ON r.feature = l.feature AND r.level = l.level
+GROUP BY r.feature"""
+
+# ---------------------------------------------------------------- older score model
+
+_V1_ROLLUP_CTE = f"""{_PARSED_CTE},
+r AS (
+  SELECT patient_id,
+    CASE WHEN supply_days IS NOT NULL AND supply_days <= 15 THEN 1 ELSE 0 END AS supply_short,
+    coalesce(contains(lower(event_type), 'refill'), false) AS is_refill,
+    CASE WHEN supply_days IS NOT NULL AND prescribed_medication_days IS NOT NULL AND prescribed_medication_days > 0
+         THEN supply_days / prescribed_medication_days END AS ratio,
+    supply_days, channel, refill_reminder_response, event_time
+  FROM parsed WHERE patient_id IS NOT NULL),
+ra AS (
+  SELECT patient_id, CAST(sum(supply_short) AS BIGINT) AS num_short_refills,
+    count_if(is_refill) AS num_refill_events, avg(supply_short) AS short_supply_rate,
+    avg(ratio) AS mean_adherence_ratio, avg(supply_days) AS avg_supply_days,
+    count(event_time) AS event_count, min(event_time) AS first_activity, max(event_time) AS last_activity,
+    count(DISTINCT channel) AS unique_channels,
+    count(*) FILTER (WHERE refill_reminder_response) AS reminder_response_count
+  FROM r GROUP BY patient_id),
+rollup AS (
+  SELECT *,
+    CASE WHEN num_refill_events = 0 THEN 0.0::DOUBLE ELSE num_short_refills / num_refill_events END
+      AS multiple_short_refills_rate,
+    CAST(floor((epoch_us({AS_OF}) - epoch_us(last_activity)) / 86400000000) AS BIGINT) AS days_since_last,
+    CAST(floor((epoch_us(last_activity) - epoch_us(first_activity)) / 86400000000) AS BIGINT) AS active_days_span
+  FROM ra)"""
+
+_V1_COMPONENTS_CTE = f"""{_V1_ROLLUP_CTE},
+g AS (SELECT *, {_GRADE} AS gv FROM patient_dtl),
+c0 AS (
+  SELECT g.*, b.grade, b.income_range_low, b.income_range_high, ro.*,
+    {_z("1000000 - b.income_range_low", 0, 1000000)} AS income_score,
+    CASE WHEN lower(g.occupation) IN ('unemployed', 'retired', 'part-time') THEN 1.0::DOUBLE ELSE 0.2::DOUBLE END
+      AS occupation_risk,
+    CASE WHEN g.patient_condition = 'acute' THEN 0 WHEN g.patient_condition = 'chronic' THEN 1 END
+      AS condition_numeric,
+    CASE WHEN g.email IS NOT NULL AND g.phone IS NOT NULL THEN 1 ELSE 0 END AS digital_access_score
+  FROM g LEFT JOIN income_range_grade b ON g.gv = CAST(b.grade AS DOUBLE)
+  LEFT JOIN rollup ro ON g.id = ro.patient_id),
+comp AS (
+  SELECT *, {_z("condition_numeric", 0, 1)} AS condition_score, {_z("age", 18, 100)} AS age_score,
+    1 - {_z("coalesce(unique_channels, 0)", 1, 5)} AS channel_mismatch_score,
+    1 - {_z("reminder_response_count", 0, 10)} AS notification_gap_score
+  FROM c0),
+v1 AS (
+  SELECT *,
+    coalesce(short_supply_rate, 0.0::DOUBLE) * 0.3::DOUBLE
+      + coalesce(multiple_short_refills_rate, 0.0::DOUBLE) * 0.2::DOUBLE
+      + (1 - coalesce(mean_adherence_ratio, 1.0::DOUBLE)) * 0.2::DOUBLE
+      + income_score * 0.2::DOUBLE + occupation_risk * 0.1::DOUBLE AS score_price_sensitivity,
+    {_n("coalesce(days_since_last, 90)", 0, 90)} * 0.4::DOUBLE + (1 - condition_score) * 0.3::DOUBLE
+      + (1 - digital_access_score) * 0.3::DOUBLE AS score_awareness_gap,
+    age_score * 0.4::DOUBLE + (1 - digital_access_score) * 0.3::DOUBLE + channel_mismatch_score * 0.3::DOUBLE
+      AS score_coverage_confusion,
+    notification_gap_score * 0.6::DOUBLE + (1 - digital_access_score) * 0.2::DOUBLE
+      + channel_mismatch_score * 0.2::DOUBLE AS score_notification_response
+  FROM comp)"""
+
+V1_INCOME_LOOKUP_SQL = f"""WITH g AS (SELECT *, {_GRADE} AS gv FROM patient_dtl)
+SELECT g.id, g.annual_income_grade, b.grade, b.income_range_low, b.income_range_high,
+  {_z("1000000 - b.income_range_low", 0, 1000000)} AS income_score
+FROM g LEFT JOIN income_range_grade b ON g.gv = CAST(b.grade AS DOUBLE)"""
+
+V1_ACTIVITY_ROLLUP_SQL = f"""WITH {_V1_ROLLUP_CTE}
+SELECT patient_id, num_short_refills, num_refill_events, short_supply_rate, mean_adherence_ratio, avg_supply_days,
+  event_count, first_activity, last_activity, unique_channels, reminder_response_count,
+  multiple_short_refills_rate, days_since_last, active_days_span
+FROM rollup"""
+
+V1_COMPONENTS_SQL = f"""WITH {_V1_COMPONENTS_CTE}
+SELECT id, income_score, occupation_risk, condition_numeric, condition_score, age_score, digital_access_score,
+  channel_mismatch_score, notification_gap_score
+FROM v1"""
+
+V1_SCORES_SQL = f"""WITH {_V1_COMPONENTS_CTE}
+SELECT id, score_price_sensitivity, score_awareness_gap, score_coverage_confusion, score_notification_response
+FROM v1"""
+
+V1_VS_CURRENT_SCORES_SQL = f"""WITH {_V1_COMPONENTS_CTE},
+{_SCORES_CTE[len(_PARSED_CTE) + 1:].split("grades AS")[0].rstrip().rstrip(",")}
+SELECT v1.id, v1.patient_id IS NOT NULL AS has_activity,
+  {_r2("(1 - " + _n("v1.gv", 1, 4) + ") * 0.6::DOUBLE + " + _n("ps.short_refill_count", 0, 5) + " * 0.4::DOUBLE")}
+    AS price_sensitivity_score,
+  v1.score_price_sensitivity, ps.awareness_score, v1.score_awareness_gap, ps.coverage_confusion_score,
+  v1.score_coverage_confusion, ps.refill_reminder_score, v1.score_notification_response
+FROM v1 LEFT JOIN pscores ps ON v1.id = ps.patient_id"""

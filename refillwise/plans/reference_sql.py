@@ -79,7 +79,8 @@ parsed AS (
   FROM (SELECT *, regexp_replace(time_stamp, {_WS}, '', 'g') AS ts_txt FROM activity_log)
 )"""
 
-_FEATURES_CTE = f"""{_PARSED_CTE},
+def _features_cte(as_of: str = AS_OF, where: str = "TRUE") -> str:
+    return f"""{_PARSED_CTE},
 feats AS (
   SELECT id, patient_id, time_stamp, event_time,
     coalesce(supply_days, 0) AS f_supply,
@@ -96,12 +97,14 @@ feats AS (
     CASE WHEN lower(event_type) = 'reminder' THEN 1 ELSE 0 END AS reminder_event,
     CASE WHEN lower(event_type) = 'reminder' AND NOT coalesce(refill_reminder_response, false)
          THEN 1 ELSE 0 END AS reminder_ignored,
-    coalesce(CAST(floor((epoch_us({AS_OF}) - epoch_us(event_time)) / 86400000000) AS BIGINT), 90)
+    coalesce(CAST(floor((epoch_us({as_of}) - epoch_us(event_time)) / 86400000000) AS BIGINT), 90)
       AS days_since_last
-  FROM parsed
+  FROM parsed WHERE {where}
 )"""
 
-_SCORES_CTE = f"""{_FEATURES_CTE},
+
+def _scores_cte(as_of: str = AS_OF, where: str = "TRUE") -> str:
+    return f"""{_features_cte(as_of, where)},
 summ AS (
   SELECT patient_id, count(*) AS n_events,
     CAST(sum(short_refill) AS BIGINT) AS short_refill_count,
@@ -142,6 +145,10 @@ scored AS (
   FROM matrix
 )"""
 
+
+_FEATURES_CTE = _features_cte()
+_SCORES_CTE = _scores_cte()
+
 COERCE_INCOME_GRADE_SQL = f"SELECT id, annual_income_grade, {_GRADE} AS grade_value FROM patient_dtl"
 
 PARSE_EVENT_TIME_SQL = f"WITH {_PARSED_CTE} SELECT id, time_stamp, event_time FROM parsed"
@@ -411,3 +418,18 @@ SELECT v1.id, v1.patient_id IS NOT NULL AS has_activity,
   v1.score_price_sensitivity, ps.awareness_score, v1.score_awareness_gap, ps.coverage_confusion_score,
   v1.score_coverage_confusion, ps.refill_reminder_score, v1.score_notification_response
 FROM v1 LEFT JOIN pscores ps ON v1.id = ps.patient_id"""
+
+
+_SNAPSHOT_TIMES = (
+    "2024-12-01", "2025-01-01", "2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01",
+)
+
+
+def _snapshot(day: str) -> str:
+    at = f"TIMESTAMP '{day} 00:00:00'"
+    return f"""(WITH {_scores_cte(at, f"event_time < {at}")}
+  SELECT {at} AS as_of, id, CAST(coalesce(ps.n_events, 0) AS BIGINT) AS events_used, adherence_score
+  FROM scored LEFT JOIN (SELECT patient_id AS pid, n_events FROM pscores) ps ON scored.id = ps.pid)"""
+
+
+SCORE_SNAPSHOTS_BY_MONTH_SQL = "\nUNION ALL\n".join(_snapshot(d) for d in _SNAPSHOT_TIMES)

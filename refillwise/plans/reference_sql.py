@@ -433,3 +433,40 @@ def _snapshot(day: str) -> str:
 
 
 SCORE_SNAPSHOTS_BY_MONTH_SQL = "\nUNION ALL\n".join(_snapshot(d) for d in _SNAPSHOT_TIMES)
+
+# Building blocks for reference SQL of jobs defined elsewhere (streaming).
+PARSED_EVENTS_CTE = _PARSED_CTE
+SCORES_CTE = _SCORES_CTE
+
+
+def _txt(x: str) -> str:
+    return f"coalesce(CAST({x} AS VARCHAR), 'unknown')"
+
+
+EXPLAIN_COMPUTED_SCORES_SQL = f"""WITH {_SCORES_CTE}
+SELECT id, concat_ws(chr(10),
+  'Adherence score: ' || {_txt('adherence_score')},
+  'Refill reminder score: ' || {_txt('refill_reminder_score')},
+  'Price sensitivity score: ' || {_txt('price_sensitivity_score')},
+  'Awareness score: ' || {_txt('awareness_score')},
+  'Coverage confusion score: ' || {_txt('coverage_confusion_score')},
+  'Profile: ' || {_txt('age')} || '-year-old ' || {_txt('gender')} || ' from ' || {_txt('state')}
+    || ', income grade ' || {_txt('annual_income_grade')} || ',',
+  {_txt('patient_condition')} || ' condition, working as ' || {_txt('occupation')} || ', '
+    || {_txt('maritial_status')} || ', with ' || {_txt('no_of_dependant')} || ' dependents.'
+) AS explanation
+FROM scored"""
+
+
+def _mean_metrics(col: str) -> str:
+    return f"""SELECT '{col}' AS target, count(y) AS n_rows, avg((p - y) * (p - y)) AS mse,
+  sqrt(avg((p - y) * (p - y))) AS rmse, avg(abs(p - y)) AS mae,
+  sqrt(avg((ln(1 + p) - ln(1 + y)) * (ln(1 + p) - ln(1 + y)))) AS rmsle,
+  sum((p - y) * (p - y)) AS residual_deviance
+FROM (SELECT {col} AS y, avg({col}) OVER () AS p FROM scored) WHERE y IS NOT NULL"""
+
+
+BASELINE_REGRESSION_METRICS_SQL = f"""WITH {_SCORES_CTE}
+{" UNION ALL ".join(_mean_metrics(c) for c in (
+    "price_sensitivity_score", "awareness_score", "coverage_confusion_score", "refill_reminder_score",
+    "adherence_score"))}"""

@@ -78,7 +78,8 @@ def event_features(
     f_response = flag(F.col("refill_reminder_response"))
     is_coverage = event_type == F.lit(COVERAGE_CHECK)
     is_reminder = event_type == F.lit(REMINDER)
-    event_time = parse_event_time("time_stamp")
+    # An already parsed event time (for example from a snapshot copy) is reused.
+    event_time = F.col("event_time") if "event_time" in activity.columns else parse_event_time("time_stamp")
     days = whole_days_between(event_time, as_of_literal(as_of))
     return activity.select(
         *keep,

@@ -43,9 +43,12 @@ def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last
     """
     times = [F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in month_starts(first, last)]
     snapshot_times = F.array(*times)
-    event_time = parse_event_time("time_stamp")
-    copied = activity.where(F.col("patient_id").isNotNull()).withColumn(
-        "as_of", F.explode(F.filter(snapshot_times, lambda s: s > event_time))
+    copied = (
+        activity.where(F.col("patient_id").isNotNull())
+        .withColumn("event_time", parse_event_time("time_stamp"))
+        .where(F.col("event_time").isNotNull())
+        .withColumn("as_of", F.explode(snapshot_times))
+        .where(F.col("as_of") > F.col("event_time"))
     )
     scores = patient_scores(copied, F.col("as_of"), keys=("as_of",))
     rows = patients.select(

@@ -122,7 +122,11 @@ def patient_scores(
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per ``patient_id`` with activity: short refill count and the three id-level scores."""
-    s = activity_summary(activity, as_of, keys)
+    return scores_from_summary(activity_summary(activity, as_of, keys), keys)
+
+
+def scores_from_summary(s: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The id-level scores from a per-patient summary (see ``activity_summary``)."""
     n = F.col("n_events")
     awareness = round2_even(
         scaled("latest.days_since_last", 0, 90) * F.lit(0.4)

@@ -1,27 +1,49 @@
 """Adherence as it stood at the start of each month.
 
-Rather than rescoring once per month (seven scans and seven shuffles), every
-event is copied to each snapshot time after it, and one aggregation keyed by
-``(as_of, patient_id)`` scores all snapshots at once. The copy happens inside
-the scan stage and partial aggregation shrinks it before the shuffle.
+Rather than rescoring once per month (one scan and one shuffle per month), the
+events are reduced once to one row per patient and month bucket (the first
+snapshot after the event), with partial aggregation before the shuffle, so a
+very active patient is shrunk on the map side. Each bucket row is then rolled
+forward to every later snapshot and summed again: at most one row per
+snapshot per bucket, a table far smaller than the activity log.
+
+Every per-patient measure is additive over buckets. Event ages are too: for a
+snapshot at midnight of day ``k`` (days since 1970-01-01), the whole-day age
+of an event at time ``t`` is ``k - ceil(t / 1 day)``, so the sum of ages is
+``k * events - sum(ceil(t / 1 day))``. The latest event is a maximum, which is
+also order-free.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refillwise.functions import parse_event_time
+from refillwise.functions import parse_event_time, whole_days_between
+from refillwise.operators.features import event_features
 from refillwise.operators.scores import (
     adherence_col,
     demographic_score_col,
     grade_value,
-    patient_scores,
     price_sensitivity_col,
+    scores_from_summary,
 )
 
+_EPOCH = "1970-01-01 00:00:00"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _epoch() -> Column:
+    return F.lit(_EPOCH).cast("timestamp_ntz")
+
+
+def day_ceiling(t: Column) -> Column:
+    """``ceil`` of the days from 1970-01-01 to ``t`` (an exact midnight is its own day)."""
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), t)
+    return F.ceil(micros / F.lit(_MICROS_PER_DAY))
+
 
 def month_starts(first: str, last: str) -> list[_dt.datetime]:
     """First days of each month from ``first`` to ``last`` inclusive (yyyy-MM-dd)."""
@@ -35,6 +57,14 @@ def month_starts(first: str, last: str) -> list[_dt.datetime]:
     return out
 
 
+def _first_snapshot_after(event_time: Column, times: list[Column]) -> Column:
+    """The earliest snapshot time strictly after the event (null after the last one)."""
+    bucket = F.when(event_time < times[0], times[0])
+    for t in times[1:]:
+        bucket = bucket.when(event_time < t, t)
+    return bucket
+
+
 def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
     """Per snapshot and patient row: events used and the adherence score then.
 
@@ -43,14 +73,71 @@ def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last
     """
     times = [F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in month_starts(first, last)]
     snapshot_times = F.array(*times)
-    copied = (
-        activity.where(F.col("patient_id").isNotNull())
-        .withColumn("event_time", parse_event_time("time_stamp"))
-        .where(F.col("event_time").isNotNull())
-        .withColumn("as_of", F.explode(snapshot_times))
-        .where(F.col("as_of") > F.col("event_time"))
+    # Events with a missing time, or after the last snapshot, fall in a null
+    # bucket that the roll-forward drops. They are not filtered out earlier on
+    # purpose: a filter on the bucket would be pushed into the scan with the
+    # time parsing inlined once per snapshot.
+    timed = activity.where(F.col("patient_id").isNotNull()).withColumn(
+        "event_time", parse_event_time("time_stamp")
+    )
+    feats = event_features(timed).withColumn("bucket", _first_snapshot_after(F.col("event_time"), times))
+    per_bucket = (
+        feats.groupBy("patient_id", "bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.sum("short_refill").alias("short_refill_count"),
+            F.sum("coverage_check").alias("coverage_check_attempts"),
+            F.sum("coverage_check_fail").alias("coverage_check_fails"),
+            F.sum("reminder_ignored").alias("reminders_ignored"),
+            F.sum(day_ceiling(F.col("event_time"))).alias("sum_day_ceiling"),
+            F.max(
+                F.struct(
+                    F.col("event_time"),
+                    F.col("id").alias("event_id"),
+                    F.col("f_response"),
+                    F.col("f_session"),
+                )
+            ).alias("latest"),
+        )
+    )
+    rolled = (
+        per_bucket.withColumn("as_of", F.explode(snapshot_times))
+        # coalesce keeps the optimizer from inferring "bucket is not null"
+        # and pushing that (with the time parsing) into the scan.
+        .where(F.coalesce(F.col("as_of") >= F.col("bucket"), F.lit(False)))
+        .groupBy("as_of", "patient_id")
+        .agg(
+            *[
+                F.sum(c).alias(c)
+                for c in (
+                    "n_events",
+                    "short_refill_count",
+                    "coverage_check_attempts",
+                    "coverage_check_fails",
+                    "reminders_ignored",
+                    "sum_day_ceiling",
+                )
+            ],
+            F.max("latest").alias("latest"),
+        )
+    )
+    snapshot_day = whole_days_between(_epoch(), F.col("as_of"))
+    summary = rolled.select(
+        "as_of",
+        "patient_id",
+        "n_events",
+        "short_refill_count",
+        "coverage_check_attempts",
+        "coverage_check_fails",
+        "reminders_ignored",
+        (snapshot_day * F.col("n_events") - F.col("sum_day_ceiling")).alias("sum_days_since_last"),
+        F.struct(
+            F.col("latest.f_response").alias("f_response"),
+            F.col("latest.f_session").alias("f_session"),
+            whole_days_between(F.col("latest.event_time"), F.col("as_of")).alias("days_since_last"),
+        ).alias("latest"),
     )
-    scores = patient_scores(copied, F.col("as_of"), keys=("as_of",))
+    scores = scores_from_summary(summary, keys=("as_of",))
     rows = patients.select(
         "id", "age", "annual_income_grade", "no_of_dependant", "gender", "state"
     ).withColumn("as_of", F.explode(snapshot_times))

@@ -146,3 +146,42 @@ def patient_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def explain_requests(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "explain_requests")
+
+
+def _record_text(value) -> str | None:
+    """A record value as text; whole floats (a pandas column with gaps) lose the ``.0``."""
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if value != value:
+            return None
+        if value.is_integer():
+            return str(int(value))
+    return str(value)
+
+
+def records_frame(spark: SparkSession, records, schema: T.StructType = PATIENT_REQUEST_SCHEMA) -> DataFrame:
+    """Ad-hoc records (one dict, a list of dicts, or a pandas frame) as a typed DataFrame.
+
+    Columns of ``schema`` that the records lack are null (so a prediction
+    request may leave out, say, ``county``); columns outside the schema are
+    dropped. Anything other than a dict, a list of dicts or a pandas frame
+    raises ``TypeError``. Meant for small request batches; large inputs
+    should be read as a table.
+    """
+    try:
+        import pandas as pd
+    except ImportError:
+        pd = None
+    if isinstance(records, dict):
+        rows = [records]
+    elif pd is not None and isinstance(records, pd.DataFrame):
+        rows = records.astype(object).where(records.notna(), None).to_dict("records")
+    elif isinstance(records, (list, tuple)) and all(isinstance(r, dict) for r in records):
+        rows = list(records)
+    else:
+        raise TypeError("records must be a dict, a list of dicts or a pandas DataFrame")
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text_rows = [tuple(_record_text(r.get(f.name)) for f in schema.fields) for r in rows]
+    df = spark.createDataFrame(text_rows, as_text)
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

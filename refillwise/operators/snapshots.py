@@ -65,11 +65,14 @@ def _first_snapshot_after(event_time: Column, times: list[Column]) -> Column:
     return bucket
 
 
-def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
+def monthly_snapshots(
+    patients: DataFrame, activity: DataFrame, first: str, last: str, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Per snapshot and patient row: events used and the adherence score then.
 
     A snapshot at time ``s`` uses the events whose parsed time is before ``s``
     (events with a missing time are in no snapshot) and evaluates ages at ``s``.
+    ``carry`` names further patient columns to keep (for example ``state``).
     """
     times = [F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in month_starts(first, last)]
     snapshot_times = F.array(*times)
@@ -138,9 +141,10 @@ def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last
         ).alias("latest"),
     )
     scores = scores_from_summary(summary, keys=("as_of",))
-    rows = patients.select(
-        "id", "age", "annual_income_grade", "no_of_dependant", "gender", "state"
-    ).withColumn("as_of", F.explode(snapshot_times))
+    profile = ["id", "age", "annual_income_grade", "no_of_dependant", "gender", "state"]
+    rows = patients.select(*profile, *[c for c in carry if c not in profile]).withColumn(
+        "as_of", F.explode(snapshot_times)
+    )
     joined = rows.join(
         scores,
         (rows["as_of"] == scores["as_of"]) & (rows["id"] == scores["patient_id"]),
@@ -150,6 +154,7 @@ def monthly_snapshots(patients: DataFrame, activity: DataFrame, first: str, last
     return joined.select(
         "as_of",
         "id",
+        *carry,
         F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("events_used"),
         adherence_col(price=price, demographic=demographic_score_col()).alias("adherence_score"),
     )

@@ -434,6 +434,19 @@ def _snapshot(day: str) -> str:
 
 SCORE_SNAPSHOTS_BY_MONTH_SQL = "\nUNION ALL\n".join(_snapshot(d) for d in _SNAPSHOT_TIMES)
 
+
+def _snapshot_states(day: str) -> str:
+    at = f"TIMESTAMP '{day} 00:00:00'"
+    return f"""(WITH {_scores_cte(at, f"event_time < {at}")}
+  SELECT {at} AS as_of, state, adherence_score FROM scored)"""
+
+
+ADHERENCE_TREND_BY_STATE_SQL = f"""SELECT as_of, state, patients, scored, avg_adherence,
+  avg_adherence - lag(avg_adherence) OVER (PARTITION BY state ORDER BY as_of) AS avg_change
+FROM (SELECT as_of, state, count(*) AS patients, count(adherence_score) AS scored,
+        avg(adherence_score) AS avg_adherence
+      FROM ({" UNION ALL ".join(_snapshot_states(d) for d in _SNAPSHOT_TIMES)}) GROUP BY as_of, state)"""
+
 # Building blocks for reference SQL of jobs defined elsewhere (streaming).
 PARSED_EVENTS_CTE = _PARSED_CTE
 SCORES_CTE = _SCORES_CTE

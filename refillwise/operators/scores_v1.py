@@ -67,17 +67,36 @@ def activity_rollup(activity: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_
         F.when(supply.isNotNull() & prescribed.isNotNull() & (prescribed > 0), supply / prescribed).alias("ratio"),
         event_time.alias("event_time"),
     )
-    agg = rows.groupBy("patient_id").agg(
-        F.sum("supply_short").cast("bigint").alias("num_short_refills"),
-        F.count_if("is_refill").alias("num_refill_events"),
-        F.avg("supply_short").alias("short_supply_rate"),
-        F.avg("ratio").alias("mean_adherence_ratio"),
-        F.avg("supply_days").alias("avg_supply_days"),
-        F.count("event_time").alias("event_count"),
-        F.min("event_time").alias("first_activity"),
-        F.max("event_time").alias("last_activity"),
-        F.count_distinct("channel").alias("unique_channels"),
-        F.count_if("refill_reminder_response").alias("reminder_response_count"),
+    # Two partially aggregated levels, (patient, channel) then patient, give
+    # the distinct channel count as a plain count of the channel rows; a
+    # distinct count next to the other measures would make Spark copy every
+    # event once per aggregate group before aggregating.
+    per_channel = rows.groupBy("patient_id", "channel").agg(
+        F.sum("supply_short").alias("_short"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("is_refill").alias("_refills"),
+        F.sum("ratio").alias("_ratio_sum"),
+        F.count("ratio").alias("_ratio_n"),
+        F.sum("supply_days").alias("_supply_sum"),
+        F.count("supply_days").alias("_supply_n"),
+        F.count("event_time").alias("_timed"),
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+        F.count_if("refill_reminder_response").alias("_responses"),
+    )
+    agg = per_channel.groupBy("patient_id").agg(
+        F.sum("_short").cast("bigint").alias("num_short_refills"),
+        F.sum("_refills").cast("bigint").alias("num_refill_events"),
+        F.try_divide(F.sum("_short").cast("double"), F.sum("_rows").cast("double")).alias("short_supply_rate"),
+        F.try_divide(F.sum("_ratio_sum"), F.sum("_ratio_n").cast("double")).alias("mean_adherence_ratio"),
+        F.try_divide(F.sum("_supply_sum").cast("double"), F.sum("_supply_n").cast("double")).alias(
+            "avg_supply_days"
+        ),
+        F.sum("_timed").cast("bigint").alias("event_count"),
+        F.min("_first").alias("first_activity"),
+        F.max("_last").alias("last_activity"),
+        F.count("channel").alias("unique_channels"),
+        F.sum("_responses").cast("bigint").alias("reminder_response_count"),
     )
     as_of_col = as_of_literal(as_of)
     return agg.select(

@@ -30,6 +30,7 @@ GENDER_OTHER_WEIGHT = 0.05
 # Event types and outcomes the scorers recognise (compared lower-cased, untrimmed).
 COVERAGE_CHECK = "coverage_check"
 REMINDER = "reminder"
+REFILL_REQUEST = "refill_request"
 FAILED_OUTCOMES = ("failed", "abandoned")
 KNOWN_EVENT_TYPES = ("coverage_check", "reminder", "refill_request", "info_page_view")
 

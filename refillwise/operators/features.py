@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refillwise.config import (
@@ -23,6 +23,7 @@ from refillwise.config import (
     DEFAULT_AS_OF,
     FAILED_OUTCOMES,
     MISSING_EVENT_AGE_DAYS,
+    REFILL_REQUEST,
     REMINDER,
     SHORT_REFILL_SHARE,
 )
@@ -245,3 +246,45 @@ def patient_timeline(patients: DataFrame, activity: DataFrame) -> DataFrame:
         events, "patient_id", ["time_missing", "event_time", "event_id"], slice_key, "position"
     )
     return ranked.select("patient_id", "event_id", "event_time", "event_type", "position")
+
+
+def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per known patient with refill requests: count, first and last, longest and mean gap.
+
+    Only events whose lower-cased type is a refill request and whose time
+    parses are used. ``longest_gap_days`` is the largest number of whole days
+    between two consecutive requests (null with a single request);
+    ``mean_gap_days`` is the time from first to last request in days divided
+    by the number of gaps.
+
+    Two requests on the same calendar day are less than one whole day apart,
+    so only gaps between consecutive active days can exceed 0. The requests
+    are therefore reduced to one row per (patient, day) with partial
+    aggregation, and the ordered window runs over those day rows, whose number
+    is bounded by the calendar span, never over a patient's raw events.
+    """
+    requests = with_event_time(
+        activity.where(F.col("patient_id").isNotNull() & (F.lower("event_type") == F.lit(REFILL_REQUEST))).join(
+            known_patient_ids(patients), "patient_id", "left_semi"
+        )
+    ).where(F.col("event_time").isNotNull())
+    per_day = requests.groupBy("patient_id", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+    )
+    previous_last = F.lag("last").over(Window.partitionBy("patient_id").orderBy("day"))
+    gaps = per_day.withColumn("gap", whole_days_between(previous_last, F.col("first")))
+    per_patient = gaps.groupBy("patient_id").agg(
+        F.sum("n").cast("bigint").alias("refill_requests"),
+        F.min("first").alias("first_refill"),
+        F.max("last").alias("last_refill"),
+        F.greatest(F.max("gap"), F.max(F.when(F.col("n") > 1, F.lit(0).cast("bigint")))).alias("longest_gap_days"),
+    )
+    span_days = F.timestamp_diff("MICROSECOND", F.col("first_refill"), F.col("last_refill")).cast("double") / F.lit(
+        86_400_000_000.0
+    )
+    return per_patient.withColumn(
+        "mean_gap_days",
+        F.when(F.col("refill_requests") > 1, span_days / (F.col("refill_requests") - 1).cast("double")),
+    )

@@ -483,3 +483,19 @@ BASELINE_REGRESSION_METRICS_SQL = f"""WITH {_SCORES_CTE}
 {" UNION ALL ".join(_mean_metrics(c) for c in (
     "price_sensitivity_score", "awareness_score", "coverage_confusion_score", "refill_reminder_score",
     "adherence_score"))}"""
+
+
+REFILL_GAP_BY_PATIENT_SQL = f"""WITH {_PARSED_CTE},
+r AS (SELECT patient_id, event_time FROM parsed
+      WHERE patient_id IN (SELECT id FROM patient_dtl) AND lower(event_type) = 'refill_request'
+        AND event_time IS NOT NULL),
+g AS (SELECT patient_id, event_time,
+        CAST(floor((epoch_us(event_time)
+          - epoch_us(lag(event_time) OVER (PARTITION BY patient_id ORDER BY event_time))) / 86400000000) AS BIGINT)
+          AS gap
+      FROM r)
+SELECT patient_id, count(*) AS refill_requests, min(event_time) AS first_refill, max(event_time) AS last_refill,
+  max(gap) AS longest_gap_days,
+  CASE WHEN count(*) > 1 THEN CAST(epoch_us(max(event_time)) - epoch_us(min(event_time)) AS DOUBLE)
+    / 86400000000::DOUBLE / CAST(count(*) - 1 AS DOUBLE) END AS mean_gap_days
+FROM g GROUP BY patient_id"""

@@ -55,6 +55,11 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
     return feat.patient_timeline(tb.patients(spark, root), tb.activity(spark, root))
 
 
+def refill_gap_by_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Per known patient: refill requests, first and last, longest and mean gap in days."""
+    return feat.refill_gaps(tb.patients(spark, root), tb.activity(spark, root))
+
+
 def price_sensitivity(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Price sensitivity score per patient row."""
     return sc.price_sensitivity(tb.patients(spark, root), tb.activity(spark, root), as_of)

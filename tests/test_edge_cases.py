@@ -105,3 +105,37 @@ def test_repeated_patient_rows_are_not_inflated(spark, tables):
     rows = sc.patient_matrix(doubled, activity, AS_OF).where(F.col("id") == 1).collect()
     assert len(rows) == 2
     assert all(r["price_sensitivity_score"] == 0.56 for r in rows)
+
+
+def test_refill_gaps_on_hand_built_rows(spark):
+    from refillwise.operators.features import refill_gaps
+    from refillwise.sources.tables import ACTIVITY_SCHEMA, PATIENT_SCHEMA
+
+    # Made-up patients and events for the test: repeated and same-day requests,
+    # a gap that crosses midnight, mixed case, an unreadable time and an
+    # unknown patient.
+    patients = spark.createDataFrame(
+        [(1,) + (None,) * 16, (1,) + (None,) * 16, (2,) + (None,) * 16, (3,) + (None,) * 16], PATIENT_SCHEMA
+    )
+    ev = [
+        ("a", 1, "refill_request", "2025-01-01 23:00:00"),
+        ("b", 1, "Refill_Request", "2025-01-02 01:00:00"),
+        ("c", 1, "refill_request", "2025-01-02 05:00:00"),
+        ("d", 1, "refill_request", "2025-01-12 04:59:59"),
+        ("d", 1, "refill_request", "2025-01-12 04:59:59"),
+        ("e", 1, "reminder", "2025-03-01 00:00:00"),
+        ("f", 2, "refill_request", "2025-02-01 00:00:00"),
+        ("g", 2, "refill_request", "not a time"),
+        ("h", 3, "refill_request", "2025-01-01 00:00:00"),
+        ("i", 3, "refill_request", "2025-03-02 12:00:00"),
+        ("j", 9, "refill_request", "2025-01-01 00:00:00"),
+    ]
+    activity = spark.createDataFrame(
+        [(i, p, t, None, None, None, ts, None, None, None, None) for i, p, t, ts in ev], ACTIVITY_SCHEMA
+    )
+    got = {r["patient_id"]: r for r in refill_gaps(patients, activity).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1]["refill_requests"], got[1]["longest_gap_days"]) == (5, 9)
+    assert abs(got[1]["mean_gap_days"] - (10 + 5 / 24 + 59 / 60 / 24 + 59 / 86400) / 4) < 1e-12
+    assert (got[2]["refill_requests"], got[2]["longest_gap_days"], got[2]["mean_gap_days"]) == (1, None, None)
+    assert (got[3]["refill_requests"], got[3]["longest_gap_days"]) == (2, 60)

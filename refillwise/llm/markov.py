@@ -28,7 +28,7 @@ ROUNDS = 4
 ENDINGS = 1024
 FREQUENT = 4000
 SEGMENT = 128
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 BUCKET_WORDS = 1_000_000
 
 

@@ -5,8 +5,8 @@ their union. The join loses no such pair and never lists all pairs of a group:
 
 1. Documents with equal sets count as one.
 2. Linked sets differ in few n-grams. Dealing a set into more parts than that
-   number leaves at least one part equal in both, so only sets with an equal
-   part can link. Their connected groups are the candidates.
+   number leaves some parts equal in both, so only sets with enough equal parts
+   can link. Their connected groups are the candidates.
 3. Each group is compared in tiles ordered by set size. A tile skips sizes too
    far apart, bounds the overlap from above by the differing bits of hashed
    bitmaps, and intersects the sorted n-gram arrays of what is left. Sets that
@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refillwise.llm.components import components, local_components
+from refillwise.llm.components import components
 from refillwise.llm.storage import stored
 from refillwise.llm.words import Texts, distinct_per_text, mix, text_slices
 
 TILE_SHINGLES = 4_000_000
 BITMAP_WORDS = 16
+RUN_PAIRS = 32
+NEEDED_BITS = 12
 
 
 def _size_levels() -> np.ndarray:
@@ -42,9 +44,10 @@ LEVELS = _size_levels()
 
 
 def _part_keys(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set index, key) such that two sets with at least the given similarity share a key.
+    """(set index, key) such that two sets with at least the given similarity share enough keys.
 
-    A set is dealt into parts at the level of its own size and at that of its
+    The last NEEDED_BITS bits of a key say how many its set shares with each
+    similar one; the other bits are equal for equal parts. A set is dealt into parts at the level of its own size and at that of its
     largest possible partner, where both meet. Empty parts are left out when
     enough others remain to make an equal one certain.
     """
@@ -64,10 +67,12 @@ def _part_keys(owner: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, perce
         whose = np.repeat(np.arange(len(sizes)), parts)
         number = np.arange(base[-1]) - base[whose]
         filled = sums != 0
-        enough = np.bincount(whose[filled], minlength=len(sizes)) > differing
-        keep = filled | ~enough[whose]
+        more = np.bincount(whose[filled], minlength=len(sizes)) - differing
+        keep = filled | (more <= 0)[whose]
         at = (level[whose] * 2**40 + number).astype(np.uint64)
-        found.append((whose[keep], mix(sums[keep] + mix(at[keep]))))
+        needed = np.clip(more, 1, 2**NEEDED_BITS - 1).astype(np.uint64)[whose[keep]]
+        key = mix(sums[keep] + mix(at[keep])) >> np.uint64(NEEDED_BITS) << np.uint64(NEEDED_BITS)
+        found.append((whose[keep], key | needed))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
@@ -100,19 +105,40 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, keys array<long>")
 
 
-def _links_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key: a link between neighbours with the same key, without needless ones."""
-    last_key, last_set = None, None
+def _pairs_of_runs(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    """Pairs of sets in each run of equal keys, with the number of keys that they need to share.
+
+    In a run of more than RUN_PAIRS sets, all are paired with the first only, and
+    need no other key to count as candidates.
+    """
+    part = key >> NEEDED_BITS
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+    size = np.diff(np.append(first, len(part)))
+    start, length = np.repeat(first, size), np.repeat(size, size)
+    long = np.flatnonzero((length > RUN_PAIRS) & (start < np.arange(len(part))))
+    found = [(start[long], long, np.zeros(len(long), np.int64))]
+    left = np.flatnonzero((length > 1) & (length <= RUN_PAIRS))
+    for step in range(1, RUN_PAIRS):
+        left = left[left + step < (start + length)[left]]
+        found.append((left, left + step, np.maximum(key[left], key[left + step]) & (2**NEEDED_BITS - 1)))
+    a, b, needed = (np.concatenate(x) for x in zip(*found))
+    a, b = node[a], node[b]
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(needed)], ["a", "b", "needed"])
+
+
+def _pairs_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs from rows sorted by key; a run may go on in the next batch."""
+    key, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        key = batch.column("key").to_numpy()
-        node = batch.column("set_id").to_numpy()
-        if last_key is not None:
-            key, node = np.concatenate([[last_key], key]), np.concatenate([[last_set], node])
-        if len(key):
-            last_key, last_set = key[-1], node[-1]
-            same = np.flatnonzero((key[1:] == key[:-1]) & (node[1:] != node[:-1]))
-            a, b = local_components(node[same], node[same + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+        key = np.concatenate([key, batch.column("key").to_numpy()])
+        node = np.concatenate([node, batch.column("set_id").to_numpy()])
+        last = int(np.searchsorted(key >> NEEDED_BITS, key[-1] >> NEEDED_BITS)) if len(key) else 0
+        yield _pairs_of_runs(key[:last], node[:last])
+        key, node = key[last:], node[last:]
+        if len(key) > RUN_PAIRS:
+            yield _pairs_of_runs(key, node)
+            key, node = key[: RUN_PAIRS + 1], node[: RUN_PAIRS + 1]
+    yield _pairs_of_runs(key, node)
 
 
 def _compare(sizes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -164,7 +190,9 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, ti
     """Links between different sets, enough of them to connect all sets that similarity connects."""
     by_key = sets.groupBy("set_id").agg(F.first("keys").alias("keys"))
     keys = by_key.select("set_id", F.explode("keys").alias("key"))
-    near = keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_links_of_equal_keys, "a long, b long")
+    runs = keys.repartition(F.shiftright("key", NEEDED_BITS)).sortWithinPartitions("key")
+    pairs = runs.mapInArrow(_pairs_of_equal_keys, "a long, b long, needed long").groupBy("a", "b")
+    near = pairs.agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
     groups = stored(components(near).withColumnRenamed("component", "tile_group"), "candidate-groups")
 
     one_each = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("one")).select("set_id", "one.*")

@@ -100,31 +100,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Tables whose rows feed per-row work; a scan of them that yields fewer tasks
-# than the cluster has cores is spread out (see :func:`spread_narrow_scan`).
-ROW_TABLES = ("patient_dtl", "activity_log", "patient_requests", "explain_requests")
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the default parallelism when it has fewer partitions.
-
-    A small table stored as one large row group is read by a single task, and
-    all per-row work after it (parsing, flags) would run on one core. Large
-    tables split into many more partitions than cores and are left untouched,
-    so this never adds a shuffle to a big scan. Filters and column pruning are
-    still pushed below the repartition into the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one of the known tables from a root folder with its declared schema."""
     df = spark.read.parquet(table_path(root, name))
-    if name in ROW_TABLES:
-        df = spread_narrow_scan(df)
     return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
 
 

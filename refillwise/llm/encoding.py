@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from refillwise.llm.words import Texts
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 

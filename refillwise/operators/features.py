@@ -28,6 +28,7 @@ from refillwise.config import (
     SHORT_REFILL_SHARE,
 )
 from refillwise.functions import as_of_literal, flag, parse_event_time, whole_days_between
+from refillwise.operators.joins import join_summary
 from refillwise.operators.ranking import rank_within_groups
 
 # Events without a time are ranked in slices of equal event-id prefix.
@@ -153,6 +154,16 @@ def known_patient_ids(patients: DataFrame) -> DataFrame:
     return patients.select(F.col("id").alias("patient_id")).distinct()
 
 
+def of_known_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows whose ``patient_id`` has a profile.
+
+    The profile ids are not made distinct first: then both sides of the
+    semi-join come straight from a shuffle, and a very active patient's events
+    can be split over tasks.
+    """
+    return rows.join(patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi")
+
+
 def patient_events(patients: DataFrame, activity: DataFrame) -> DataFrame:
     """Profile columns attached to each event (inner join on ``id = patient_id``).
 
@@ -183,14 +194,12 @@ def event_window_features(
 
     Built as aggregate-then-join rather than a window over ``patient_id``: the
     aggregate shrinks a very active patient before the shuffle, and the join
-    back can be split by adaptive skew handling, whereas a window would send
-    all of one patient's events to a single task.
+    back can be split by adaptive skew handling (see :func:`join_summary`),
+    whereas a window would send all of one patient's events to a single task.
     """
-    summary = summary_rates(activity_summary(activity, as_of)).join(
-        known_patient_ids(patients), "patient_id", "left_semi"
-    )
+    summary = of_known_patients(summary_rates(activity_summary(activity, as_of)), patients)
     events = activity.where(F.col("patient_id").isNotNull()).select("id", "patient_id")
-    return events.join(summary, "patient_id", "inner").select(
+    return join_summary(events, summary, "patient_id", "inner").select(
         "id",
         "patient_id",
         "short_refill_count",
@@ -205,9 +214,7 @@ def latest_event(
     patients: DataFrame, activity: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each known patient's latest event and the three values awareness reads."""
-    summary = activity_summary(activity, as_of).join(
-        known_patient_ids(patients), "patient_id", "left_semi"
-    )
+    summary = of_known_patients(activity_summary(activity, as_of), patients)
     return summary.select(
         "patient_id",
         F.col("latest.event_id").alias("event_id"),
@@ -226,11 +233,7 @@ def patient_timeline(patients: DataFrame, activity: DataFrame) -> DataFrame:
     sliced by event minute (and, for missing times, by event id prefix) with
     :func:`rank_within_groups`, so one patient's history spans many tasks.
     """
-    events = with_event_time(
-        activity.where(F.col("patient_id").isNotNull()).join(
-            known_patient_ids(patients), "patient_id", "left_semi"
-        )
-    ).select(
+    events = with_event_time(activity.where(F.col("patient_id").isNotNull())).select(
         "patient_id",
         F.col("id").alias("event_id"),
         "event_time",
@@ -245,7 +248,10 @@ def patient_timeline(patients: DataFrame, activity: DataFrame) -> DataFrame:
     ranked = rank_within_groups(
         events, "patient_id", ["time_missing", "event_time", "event_id"], slice_key, "position"
     )
-    return ranked.select("patient_id", "event_id", "event_time", "event_type", "position")
+    # Unknown patients go last: ranking after a join by patient would keep that join's
+    # partitioning, with all events of one patient in one task. The optimizer would move
+    # a semi-join below the ranking, so this is an inner join with distinct ids.
+    return join_summary(ranked, known_patient_ids(patients), "patient_id", "inner").select("patient_id", "event_id", "event_time", "event_type", "position")
 
 
 def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
@@ -263,16 +269,14 @@ def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
     aggregation, and the ordered window runs over those day rows, whose number
     is bounded by the calendar span, never over a patient's raw events.
     """
-    requests = with_event_time(
-        activity.where(F.col("patient_id").isNotNull() & (F.lower("event_type") == F.lit(REFILL_REQUEST))).join(
-            known_patient_ids(patients), "patient_id", "left_semi"
-        )
-    ).where(F.col("event_time").isNotNull())
+    refills = activity.where(F.col("patient_id").isNotNull() & (F.lower("event_type") == F.lit(REFILL_REQUEST)))
+    requests = with_event_time(refills).where(F.col("event_time").isNotNull())
     per_day = requests.groupBy("patient_id", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
     )
+    per_day = of_known_patients(per_day, patients)
     previous_last = F.lag("last").over(Window.partitionBy("patient_id").orderBy("day"))
     gaps = per_day.withColumn("gap", whole_days_between(previous_last, F.col("first")))
     per_patient = gaps.groupBy("patient_id").agg(
@@ -288,3 +292,72 @@ def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
         "mean_gap_days",
         F.when(F.col("refill_requests") > 1, span_days / (F.col("refill_requests") - 1).cast("double")),
     )
+
+
+def days_covered(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per known patient with a refill: the share of days since the first one on which medication was at hand.
+
+    ``deliveries`` holds each event id once. A refill that did not fail covers
+    its supply days from its own date on; a day counts once, and days from
+    ``as_of`` on don't count. Refills are first reduced to one row per patient
+    and day, so the running window is bounded by the calendar, not by a
+    patient's number of events.
+    """
+    end_day = F.to_date(as_of_literal(as_of))
+    completed = ~F.coalesce(F.lower("event_outcome").isin("failed", "abandoned"), F.lit(False))
+    refills = deliveries.where(F.lower("event_type").contains("refill") & completed & (F.col("supply_days") > 0))
+    days = with_event_time(refills.where(F.col("patient_id").isNotNull())).withColumn("day", F.to_date("event_time"))
+    per_day = days.where(F.col("day") < end_day).groupBy("patient_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.max("supply_days").alias("supply")
+    )
+    per_day = of_known_patients(per_day, patients)
+    stop = F.least(F.date_add("day", F.col("supply")), end_day)
+    earlier = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    spans = per_day.withColumn("stop", stop).withColumn("from", F.greatest("day", F.max("stop").over(earlier)))
+    out = spans.groupBy("patient_id").agg(
+        F.sum("n").cast("bigint").alias("refills"),
+        F.min("day").alias("first_refill"),
+        F.sum(F.greatest(F.date_diff("stop", "from"), F.lit(0))).cast("bigint").alias("covered_days"),
+    )
+    window_days = F.date_diff(end_day, F.col("first_refill")).cast("bigint")
+    return out.select(
+        "patient_id", "refills", "first_refill", window_days.alias("window_days"), "covered_days",
+        (F.col("covered_days") / window_days).alias("proportion_covered"),
+    )
+
+
+def refills_after_reminders(
+    deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF, window_days: int = 7
+) -> DataFrame:
+    """Per channel and response: reminders, how many a refill request followed within the window, and how soon.
+
+    ``deliveries`` holds each event id once. Only reminders whose window ended
+    by ``as_of`` count. Time is cut into periods as long as the window: a
+    reminder's refill lies in its own period or the next, so each refill is
+    listed in two periods and a task sees two periods of one patient at most.
+    """
+    span = window_days * 86_400_000_000
+    event_type = F.lower("event_type")
+    events = with_event_time(deliveries.where(F.col("patient_id").isNotNull())).where(F.col("event_time").isNotNull())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    events = events.select(
+        "patient_id",
+        "channel",
+        F.coalesce("refill_reminder_response", F.lit(False)).alias("responded"),
+        F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")).alias("at"),
+        (event_type == F.lit(REMINDER)).alias("reminder"),
+        event_type.contains("refill").alias("refill"),
+    ).where("reminder or refill")
+    period = F.floor(F.col("at") / F.lit(span))
+    listed = events.withColumn("period", F.explode(F.when(F.col("refill"), F.array(period, period - 1)).otherwise(F.array(period))))
+    following = Window.partitionBy("patient_id", "period").orderBy("at").rangeBetween(1, span)
+    first_refill = F.min(F.when(F.col("refill"), F.col("at"))).over(following)
+    last_start = F.timestamp_diff("MICROSECOND", epoch, as_of_literal(as_of)) - F.lit(span)
+    reminders = listed.withColumn("wait", first_refill - F.col("at")).where(F.col("reminder") & (F.col("at") <= last_start))
+    followed = F.count("wait")
+    return reminders.groupBy("channel", "responded").agg(
+        F.count(F.lit(1)).alias("reminders"),
+        followed.alias("followed"),
+        (followed / F.count(F.lit(1))).alias("follow_rate"),
+        (F.avg("wait") / F.lit(3_600_000_000.0)).alias("avg_hours"),
+    )

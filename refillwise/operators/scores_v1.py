@@ -209,6 +209,23 @@ def v1_scores(
     return with_v1_scores(c).select("id", *V1_SCORE_COLUMNS)
 
 
+def v1_patient_matrix(
+    patients: DataFrame, activity: DataFrame, income: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per patient row: profile, income band, activity summary, component scores and the four scores."""
+    c = _components(patients, activity_rollup(activity, as_of), income, V1_RISKY_OCCUPATIONS)
+    return with_v1_scores(c).select(
+        *patients.columns,
+        "grade", "income_range_low", "income_range_high",
+        "patient_id", "num_short_refills", "num_refill_events", "short_supply_rate", "mean_adherence_ratio",
+        "avg_supply_days", "event_count", "last_activity", "first_activity", "unique_channels",
+        "reminder_response_count", "multiple_short_refills_rate", "days_since_last", "active_days_span",
+        "income_score", "occupation_risk", "condition_numeric", "condition_score", "age_score",
+        "digital_access_score", "channel_mismatch_score", "notification_gap_score",
+        *V1_SCORE_COLUMNS,
+    )
+
+
 def v1_vs_current(
     patients: DataFrame,
     activity: DataFrame,

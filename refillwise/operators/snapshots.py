@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refillwise.functions import parse_event_time, whole_days_between
@@ -65,16 +65,16 @@ def _first_snapshot_after(event_time: Column, times: list[Column]) -> Column:
     return bucket
 
 
-def monthly_snapshots(
-    patients: DataFrame, activity: DataFrame, first: str, last: str, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """Per snapshot and patient row: events used and the adherence score then.
+def _snapshot_times(first: str, last: str) -> list[Column]:
+    return [F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in month_starts(first, last)]
+
+
+def monthly_patient_scores(activity: DataFrame, times: list[Column]) -> DataFrame:
+    """Per snapshot and patient id with events by then: number of events and the id-level scores.
 
     A snapshot at time ``s`` uses the events whose parsed time is before ``s``
     (events with a missing time are in no snapshot) and evaluates ages at ``s``.
-    ``carry`` names further patient columns to keep (for example ``state``).
     """
-    times = [F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for t in month_starts(first, last)]
     snapshot_times = F.array(*times)
     # Events with a missing time, or after the last snapshot, fall in a null
     # bucket that the roll-forward drops. They are not filtered out earlier on
@@ -140,16 +140,31 @@ def monthly_snapshots(
             whole_days_between(F.col("latest.event_time"), F.col("as_of")).alias("days_since_last"),
         ).alias("latest"),
     )
-    scores = scores_from_summary(summary, keys=("as_of",))
+    return scores_from_summary(summary, keys=("as_of",))
+
+
+def _with_profiles(patients: DataFrame, scores: DataFrame, times: list[Column], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every patient row at every snapshot, with its id's scores (null without events by then)."""
     profile = ["id", "age", "annual_income_grade", "no_of_dependant", "gender", "state"]
     rows = patients.select(*profile, *[c for c in carry if c not in profile]).withColumn(
-        "as_of", F.explode(snapshot_times)
+        "as_of", F.explode(F.array(*times))
     )
-    joined = rows.join(
+    return rows.join(
         scores,
         (rows["as_of"] == scores["as_of"]) & (rows["id"] == scores["patient_id"]),
         "left",
     ).drop(scores["as_of"])
+
+
+def monthly_snapshots(
+    patients: DataFrame, activity: DataFrame, first: str, last: str, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per snapshot and patient row: events used and the adherence score then.
+
+    ``carry`` names further patient columns to keep (for example ``state``).
+    """
+    times = _snapshot_times(first, last)
+    joined = _with_profiles(patients, monthly_patient_scores(activity, times), times, carry)
     price = price_sensitivity_col(grade_value(), F.col("short_refill_count"))
     return joined.select(
         "as_of",
@@ -158,3 +173,40 @@ def monthly_snapshots(
         F.coalesce(F.col("n_events"), F.lit(0)).cast("bigint").alias("events_used"),
         adherence_col(price=price, demographic=demographic_score_col()).alias("adherence_score"),
     )
+
+
+def monthly_changes(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
+    """Per patient row and snapshot after the first: adherence then, a month earlier, and the change.
+
+    A patient with events at one snapshot has them at every later one, so the
+    row before in time is that of the month before. The window holds one row
+    per snapshot of a patient id; each patient row then takes both months'
+    scores, so rows that share an id are compared with themselves only.
+    """
+    times = _snapshot_times(first, last)
+    scores = monthly_patient_scores(activity, times)
+    measures = ("short_refill_count", "awareness_score", "coverage_confusion_score", "refill_reminder_score")
+    before = F.lag(F.struct(*measures)).over(Window.partitionBy("patient_id").orderBy("as_of"))
+    joined = _with_profiles(patients, scores.withColumn("before", before), times[1:])
+
+    def adherence(prefix: str) -> Column:
+        short, awareness, coverage, refill = (F.col(prefix + m) for m in measures)
+        price = price_sensitivity_col(grade_value(), short)
+        return adherence_col(price, awareness, coverage, refill, demographic_score_col())
+
+    both = joined.select("as_of", "id", adherence("before.").alias("previous_score"), adherence("").alias("adherence_score"))
+    return both.withColumn("change", F.col("adherence_score") - F.col("previous_score"))
+
+
+def score_drift_by_state(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
+    """Per snapshot and state: patient rows, rows with events by then, and the mean of each behaviour score."""
+    times = _snapshot_times(first, last)
+    joined = _with_profiles(patients, monthly_patient_scores(activity, times), times)
+    return joined.groupBy("as_of", "state").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count("n_events").alias("active_patients"),
+        F.avg(price_sensitivity_col(grade_value(), F.col("short_refill_count"))).alias("mean_price_sensitivity"),
+        F.avg("awareness_score").alias("mean_awareness"),
+        F.avg("coverage_confusion_score").alias("mean_coverage_confusion"),
+        F.avg("refill_reminder_score").alias("mean_refill_reminder"),
+    )

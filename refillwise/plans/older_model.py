@@ -37,3 +37,8 @@ def v1_scores(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> Da
 def v1_vs_current_scores(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Current and older scores side by side per patient row."""
     return v1.v1_vs_current(tb.patients(spark, root), tb.activity(spark, root), tb.income_bands(spark, root), as_of)
+
+
+def v1_patient_matrix(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The older model in full: profile, income band, activity summary, components and scores."""
+    return v1.v1_patient_matrix(tb.patients(spark, root), tb.activity(spark, root), tb.income_bands(spark, root), as_of)

@@ -499,3 +499,51 @@ SELECT patient_id, count(*) AS refill_requests, min(event_time) AS first_refill,
   CASE WHEN count(*) > 1 THEN CAST(epoch_us(max(event_time)) - epoch_us(min(event_time)) AS DOUBLE)
     / 86400000000::DOUBLE / CAST(count(*) - 1 AS DOUBLE) END AS mean_gap_days
 FROM g GROUP BY patient_id"""
+
+
+def _snapshot_scores(day: str) -> str:
+    at = f"TIMESTAMP '{day} 00:00:00'"
+    return f"""(WITH {_scores_cte(at, f"event_time < {at}")}
+  SELECT {at} AS as_of, scored.* FROM scored)"""
+
+
+_ALL_SNAPSHOT_SCORES = " UNION ALL ".join(_snapshot_scores(d) for d in _SNAPSHOT_TIMES)
+_PROFILE = "id, age, annual_income_grade, no_of_dependant, gender, state"
+
+# Rows with the same profile always score alike, so any pairing of them over time will do.
+ADHERENCE_CHANGE_BY_MONTH_SQL = f"""WITH s AS ({_ALL_SNAPSHOT_SCORES}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY as_of, {_PROFILE}) AS copy FROM s),
+paired AS (SELECT as_of, id, adherence_score,
+    lag(adherence_score) OVER (PARTITION BY {_PROFILE}, copy ORDER BY as_of) AS previous_score FROM numbered)
+SELECT as_of, id, previous_score, adherence_score, adherence_score - previous_score AS change
+FROM paired WHERE as_of > TIMESTAMP '{_SNAPSHOT_TIMES[0]} 00:00:00'"""
+
+SCORE_DRIFT_BY_STATE_SQL = f"""SELECT as_of, state, count(*) AS patients, count(awareness_score) AS active_patients,
+  avg(price_sensitivity_score), avg(awareness_score), avg(coverage_confusion_score), avg(refill_reminder_score)
+FROM ({_ALL_SNAPSHOT_SCORES}) GROUP BY as_of, state"""
+
+_LATEST_CTE = f"""{_PARSED_CTE},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER () AS place FROM parsed)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY place DESC) = 1)"""
+
+DAYS_COVERED_BY_PATIENT_SQL = f"""WITH {_LATEST_CTE},
+refills AS (SELECT patient_id, CAST(event_time AS DATE) AS day, supply_days FROM latest
+  WHERE contains(lower(event_type), 'refill') AND coalesce(lower(event_outcome) NOT IN ('failed', 'abandoned'), TRUE)
+    AND supply_days > 0 AND CAST(event_time AS DATE) < DATE '2025-06-01' AND patient_id IN (SELECT id FROM patient_dtl)),
+days AS (SELECT DISTINCT patient_id, day + CAST(unnest(range(supply_days)) AS INTEGER) AS covered FROM refills),
+n AS (SELECT patient_id, count(*) AS covered_days FROM days WHERE covered < DATE '2025-06-01' GROUP BY patient_id)
+SELECT patient_id, count(*) AS refills, min(day) AS first_refill, DATE '2025-06-01' - min(day) AS window_days,
+  any_value(covered_days) AS covered_days, any_value(covered_days) / (DATE '2025-06-01' - min(day)) AS proportion_covered
+FROM refills JOIN n USING (patient_id) GROUP BY patient_id"""
+
+REFILLS_AFTER_REMINDERS_SQL = f"""WITH {_LATEST_CTE},
+waits AS (SELECT r.id, any_value(r.channel) AS channel, any_value(coalesce(r.refill_reminder_response, FALSE)) AS responded,
+    min(epoch_us(f.event_time) - epoch_us(r.event_time)) AS wait
+  FROM latest r LEFT JOIN latest f ON f.patient_id = r.patient_id AND contains(lower(f.event_type), 'refill')
+    AND f.event_time > r.event_time AND f.event_time <= r.event_time + INTERVAL 7 DAY
+  WHERE lower(r.event_type) = 'reminder' AND r.patient_id IS NOT NULL
+    AND r.event_time + INTERVAL 7 DAY <= TIMESTAMP '2025-06-01 00:00:00'
+  GROUP BY r.id)
+SELECT channel, responded, count(*) AS reminders, count(wait) AS followed, count(wait) / count(*) AS follow_rate,
+  avg(wait) / 3600000000.0 AS avg_hours
+FROM waits GROUP BY channel, responded"""

@@ -14,6 +14,8 @@ from refillwise.config import DEFAULT_AS_OF
 from refillwise.functions import parse_event_time as _parse
 from refillwise.operators import features as feat
 from refillwise.operators import scores as sc
+from refillwise.operators import snapshots as snap
+from refillwise.plans.storage import latest_deliveries
 from refillwise.sources import tables as tb
 
 AsOf = _dt.datetime | str
@@ -113,6 +115,28 @@ def score_snapshots_by_month(
     aggregation over (snapshot, patient) computes all snapshots together; events
     with a missing time belong to no snapshot.
     """
-    from refillwise.operators.snapshots import monthly_snapshots
+    return snap.monthly_snapshots(tb.patients(spark, root), tb.activity(spark, root), first, last)
 
-    return monthly_snapshots(tb.patients(spark, root), tb.activity(spark, root), first, last)
+
+def adherence_change_by_month(
+    spark: SparkSession, root: str, first: str = "2024-12-01", last: str = "2025-06-01"
+) -> DataFrame:
+    """Per patient row, how adherence changed from one monthly snapshot to the next."""
+    return snap.monthly_changes(tb.patients(spark, root), tb.activity(spark, root), first, last)
+
+
+def score_drift_by_state(
+    spark: SparkSession, root: str, first: str = "2024-12-01", last: str = "2025-06-01"
+) -> DataFrame:
+    """Mean of each behaviour score per state at the start of each month."""
+    return snap.score_drift_by_state(tb.patients(spark, root), tb.activity(spark, root), first, last)
+
+
+def days_covered_by_patient(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Per patient, the share of days covered by the supply of a refill."""
+    return feat.days_covered(tb.patients(spark, root), latest_deliveries(spark, root), as_of)
+
+
+def refills_after_reminders(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Per channel and response, how many reminders a refill request followed within a week."""
+    return feat.refills_after_reminders(latest_deliveries(spark, root), as_of)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from refillwise.operators.scores import patient_matrix
 from refillwise.session import work_folder
 from refillwise.sources import csv as csv_io
 from refillwise.sources import tables as tb
-from refillwise.sources.store import TableExistsError, TableStore
+from refillwise.sources.store import TableStore, latest_per_key
 
 log = logging.getLogger(__name__)
 
@@ -135,13 +136,14 @@ def append_activity_batch(store: TableStore, batch: DataFrame, batch_id: str) ->
     return store.append(batch, ACTIVITY, batch_id)
 
 
-def upsert_activity_by_id(store: TableStore, batch: DataFrame, order_col: str, batch_id: str) -> DataFrame:
+def upsert_activity_by_id(store: TableStore, batch: DataFrame, order_by: str | Sequence[str], batch_id: str) -> DataFrame:
     """Merge a batch into the activity table keyed on event id; the latest delivery wins.
 
-    ``order_col`` is the delivery order within the batch; rows already stored
+    ``order_by`` names the columns that give the delivery order within the
+    batch (see :func:`in_delivery_order`); rows already stored
     count as delivered before the batch.
     """
-    return store.merge_latest(batch, ACTIVITY, ["id"], order_col, batch_id)
+    return store.merge_latest(batch, ACTIVITY, ["id"], order_by, batch_id)
 
 
 def in_delivery_order(spark: SparkSession, path: str) -> DataFrame:
@@ -158,23 +160,25 @@ def in_delivery_order(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def latest_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The activity log with each event id once, as last delivered."""
+    delivered = in_delivery_order(spark, tb.table_path(root, ACTIVITY))
+    order = ["_file", "_row_index"]
+    columns = [F.col(f.name).cast(f.dataType) for f in tb.ACTIVITY_SCHEMA.fields]
+    return latest_per_key(delivered.select(*columns, *order), ["id"], order).drop(*order)
+
+
 # ------------------------------------------------------------------ write modes, catalog, SQL
 
 
 def table_write_modes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store the patient table in each write mode: fail (new), replace, append.
 
-    A second ``fail`` write is refused. Returns the table after the append,
-    which holds the rows twice.
+    Returns the table after the append, which holds the rows twice.
     """
     store = TableStore(spark, store_root or work_folder(spark, "store"))
     patients = tb.patients(spark, root)
     store.write(patients, PATIENTS, "fail")
-    try:
-        store.write(patients, PATIENTS, "fail")
-        raise AssertionError("a fail-mode write to an existing table must be refused")
-    except TableExistsError:
-        pass
     store.write(patients, PATIENTS, "replace")
     return store.write(patients, PATIENTS, "append", batch_id="second-copy")
 

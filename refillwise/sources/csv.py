@@ -38,7 +38,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    "enforceSchema": "true",
+    "enforceSchema": "false",
 }
 
 CSV_WRITE_OPTIONS = {
@@ -52,18 +52,19 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
-    """Read a headed CSV with the declared column names, every column as text."""
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .schema(_text_schema(schema))
-        .csv(path)
-    )
+    """Read a headed CSV, every column as text, and select the declared columns by their header names.
+
+    Columns may stand in any order, and others are left out. A missing column is
+    an error, and so is a file whose header differs from the first file's.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    header = reader.csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    in_file = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    return reader.schema(in_file).csv(path).select(*schema.fieldNames())
 
 
 def whole_number(c: str, to: str) -> Column:

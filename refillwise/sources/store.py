@@ -167,22 +167,23 @@ class TableStore:
         batch: DataFrame,
         name: str,
         keys: Sequence[str],
-        order_col: str,
+        order_by: str | Sequence[str],
         batch_id: str | None = None,
     ) -> DataFrame:
         """Upsert: per key keep the latest row, existing rows before batch rows.
 
-        ``order_col`` orders rows within the batch (later wins); it is not
-        stored. The new version is written whole. Re-merging a batch gives the
+        ``order_by`` names one or more columns that order rows within the batch
+        (later wins), for example file and position; they are not stored. The new version is written whole. Re-merging a batch gives the
         same table, and a recorded ``batch_id`` is skipped.
         """
         head = self.head(name)
         if head is not None and batch_id and batch_id in (head.get("batch_ids") or []):
             return self._read_paths(head)
-        cols = [c for c in batch.columns if c != order_col]
-        incoming = batch.select(*cols, F.lit(1).alias("_src"), F.col(order_col).cast("long").alias("_ord"))
+        order = [order_by] if isinstance(order_by, str) else list(order_by)
+        cols = [c for c in batch.columns if c not in order]
+        incoming = batch.select(*cols, F.lit(1).alias("_src"), F.struct(*order).alias("_ord"))
         if head is not None:
-            current = self._read_paths(head).select(*cols, F.lit(0).alias("_src"), F.lit(0).cast("long").alias("_ord"))
+            current = self._read_paths(head).select(*cols, F.lit(0).alias("_src"), F.lit(None).cast(incoming.schema["_ord"].dataType).alias("_ord"))
             incoming = current.unionByName(incoming)
         latest = latest_per_key(incoming, keys, ["_src", "_ord"]).select(*cols)
         path = self._new_data_path(name)

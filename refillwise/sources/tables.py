@@ -139,11 +139,11 @@ def _record_text(value) -> str | None:
 
 
 def records_frame(spark: SparkSession, records, schema: T.StructType = PATIENT_REQUEST_SCHEMA) -> DataFrame:
-    """Ad-hoc records (one dict, a list of dicts, or a pandas frame) as a typed DataFrame.
+    """Ad-hoc records (one dict or pandas Series, a list of dicts, or a pandas frame) as a typed DataFrame.
 
     Columns of ``schema`` that the records lack are null (so a prediction
     request may leave out, say, ``county``); columns outside the schema are
-    dropped. Anything other than a dict, a list of dicts or a pandas frame
+    dropped. Anything else
     raises ``TypeError``. Meant for small request batches; large inputs
     should be read as a table.
     """
@@ -151,6 +151,8 @@ def records_frame(spark: SparkSession, records, schema: T.StructType = PATIENT_R
         import pandas as pd
     except ImportError:
         pd = None
+    if pd is not None and isinstance(records, pd.Series):
+        records = records.to_frame().T
     if isinstance(records, dict):
         rows = [records]
     elif pd is not None and isinstance(records, pd.DataFrame):
@@ -158,7 +160,7 @@ def records_frame(spark: SparkSession, records, schema: T.StructType = PATIENT_R
     elif isinstance(records, (list, tuple)) and all(isinstance(r, dict) for r in records):
         rows = list(records)
     else:
-        raise TypeError("records must be a dict, a list of dicts or a pandas DataFrame")
+        raise TypeError("records must be a dict, a list of dicts, or a pandas Series or DataFrame")
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     text_rows = [tuple(_record_text(r.get(f.name)) for f in schema.fields) for r in rows]
     df = spark.createDataFrame(text_rows, as_text)

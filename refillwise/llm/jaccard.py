@@ -6,7 +6,8 @@ their union. The join loses no such pair and never lists all pairs of a group:
 1. Documents with equal sets count as one.
 2. Linked sets differ in few n-grams. Dealing a set into more parts than that
    number leaves some parts equal in both, so only sets with enough equal parts
-   can link. Their connected groups are the candidates.
+   can link. Parts that very many sets share count only where a set has too few
+   others. The connected groups of such sets are the candidates.
 3. Each group is compared in tiles ordered by set size. A tile skips sizes too
    far apart, bounds the overlap from above by the differing bits of hashed
    bitmaps, and intersects the sorted n-gram arrays of what is left. Sets that
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refillwise.llm.components import components
@@ -30,6 +31,7 @@ TILE_SHINGLES = 4_000_000
 BITMAP_WORDS = 16
 RUN_PAIRS = 32
 NEEDED_BITS = 12
+NO_PART = 2**62
 
 
 def _size_levels() -> np.ndarray:
@@ -105,40 +107,80 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, keys array<long>")
 
 
-def _pairs_of_runs(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    """Pairs of sets in each run of equal keys, with the number of keys that they need to share.
+def _runs(key: np.ndarray, node: np.ndarray, going_on: int) -> pa.RecordBatch:
+    """What runs of equal keys show: all pairs of sets in a short run, the members of a long one.
 
-    In a run of more than RUN_PAIRS sets, all are paired with the first only, and
-    need no other key to count as candidates.
+    A pair (a, b) comes with the number of keys that it needs to share, a member
+    of a run of more than RUN_PAIRS sets with its key's part and the number for
+    the set itself. The run of the part ``going_on`` is a long one, however few rows are left.
     """
-    part = key >> NEEDED_BITS
+    part, needs = key >> NEEDED_BITS, key & (2**NEEDED_BITS - 1)
     first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
     size = np.diff(np.append(first, len(part)))
-    start, length = np.repeat(first, size), np.repeat(size, size)
-    long = np.flatnonzero((length > RUN_PAIRS) & (start < np.arange(len(part))))
-    found = [(start[long], long, np.zeros(len(long), np.int64))]
-    left = np.flatnonzero((length > 1) & (length <= RUN_PAIRS))
+    end, length = np.repeat(first + size, size), np.repeat(size, size)
+    common = (length > RUN_PAIRS) | (part == going_on)
+    found, left = [], np.flatnonzero(~common)
     for step in range(1, RUN_PAIRS):
-        left = left[left + step < (start + length)[left]]
-        found.append((left, left + step, np.maximum(key[left], key[left + step]) & (2**NEEDED_BITS - 1)))
-    a, b, needed = (np.concatenate(x) for x in zip(*found))
-    a, b = node[a], node[b]
-    return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(needed)], ["a", "b", "needed"])
-
-
-def _pairs_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by key; a run may go on in the next batch."""
-    key, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        left = left[left + step < end[left]]
+        found.append((left, left + step))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    members, none = np.flatnonzero(common), pa.nulls
+    columns = {
+        "a": pa.array(np.concatenate([np.maximum(node[a], node[b]), node[members]])),
+        "b": pa.concat_arrays([pa.array(np.minimum(node[a], node[b])), none(len(members), pa.int64())]),
+        "needed": pa.array(np.concatenate([np.maximum(needs[a], needs[b]), needs[members]])),
+        "part": pa.concat_arrays([none(len(a), pa.int64()), pa.array(part[members])]),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _runs_of_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs and members from rows sorted by key; a run may go on in the next batch."""
+    key, node, going_on = np.zeros(0, np.int64), np.zeros(0, np.int64), NO_PART
     for batch in batches:
         key = np.concatenate([key, batch.column("key").to_numpy()])
         node = np.concatenate([node, batch.column("set_id").to_numpy()])
-        last = int(np.searchsorted(key >> NEEDED_BITS, key[-1] >> NEEDED_BITS)) if len(key) else 0
-        yield _pairs_of_runs(key[:last], node[:last])
-        key, node = key[last:], node[last:]
-        if len(key) > RUN_PAIRS:
-            yield _pairs_of_runs(key, node)
-            key, node = key[: RUN_PAIRS + 1], node[: RUN_PAIRS + 1]
-    yield _pairs_of_runs(key, node)
+        if not len(key):
+            continue
+        part = key >> NEEDED_BITS
+        done = int(np.searchsorted(part, part[-1]))
+        long = len(key) - done > RUN_PAIRS or part[-1] == going_on
+        done = len(key) if long else done
+        yield _runs(key[:done], node[:done], going_on)
+        going_on = part[-1] if long else NO_PART
+        key, node = key[done:], node[done:]
+    yield _runs(key, node, going_on)
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Links a, b between sets that may be similar; similar sets are connected by them.
+
+    Similar sets share at least ``needed`` keys. So each set may drop its
+    ``needed - 1`` most common keys: the rarest key that two similar sets share is
+    still there in both. This frees most documents of the keys of passages that
+    very many share. Keys of short runs all stay, and their pairs need as many
+    fewer shared keys as the sets have dropped.
+    """
+    by_set = sets.groupBy("set_id").agg(F.first("keys").alias("keys"))
+    keys = by_set.select("set_id", F.explode("keys").alias("key"))
+    runs = keys.repartition(F.shiftright("key", NEEDED_BITS)).sortWithinPartitions("key")
+    shared = stored(runs.mapInArrow(_runs_of_equal_keys, "a long, b long, needed long, part long"), "shared-keys")
+
+    members = shared.where("part is not null").select(F.col("a").alias("set_id"), "needed", "part")
+    sizes = members.groupBy("part").agg(F.count("*").alias("n_sets"))
+    most_common_first = Window.partitionBy("set_id", "needed").orderBy(F.desc("n_sets"), "part")
+    ranked = members.join(sizes, "part").withColumn("dropped", F.row_number().over(most_common_first) < F.col("needed"))
+    ranked = stored(ranked.select("set_id", "part", "dropped"), "common-keys")
+    kept = ranked.where("not dropped")
+    centres = kept.groupBy("part").agg(F.min("set_id").alias("b"))
+    stars = kept.join(centres, "part").select(F.col("set_id").alias("a"), "b").distinct()
+
+    dropped = ranked.where("dropped").groupBy("set_id").agg(F.count("*").alias("n"))
+    pairs = shared.where("part is null").groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+    for end in ("a", "b"):
+        pairs = pairs.join(dropped.select(F.col("set_id").alias(end), F.col("n").alias(f"dropped_{end}")), end, "left")
+    near = pairs.where("shared + greatest(coalesce(dropped_a, 0), coalesce(dropped_b, 0)) >= needed")
+    return near.select("a", "b").unionByName(stars)
 
 
 def _compare(sizes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -188,12 +230,7 @@ def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
 
 def _similar_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, tile_shingles: int) -> DataFrame:
     """Links between different sets, enough of them to connect all sets that similarity connects."""
-    by_key = sets.groupBy("set_id").agg(F.first("keys").alias("keys"))
-    keys = by_key.select("set_id", F.explode("keys").alias("key"))
-    runs = keys.repartition(F.shiftright("key", NEEDED_BITS)).sortWithinPartitions("key")
-    pairs = runs.mapInArrow(_pairs_of_equal_keys, "a long, b long, needed long").groupBy("a", "b")
-    near = pairs.agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
-    groups = stored(components(near).withColumnRenamed("component", "tile_group"), "candidate-groups")
+    groups = stored(components(_candidates(sets)).withColumnRenamed("component", "tile_group"), "candidate-groups")
 
     one_each = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("one")).select("set_id", "one.*")
     members = groups.join(one_each, groups.node == one_each.set_id)

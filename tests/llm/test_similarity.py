@@ -41,9 +41,35 @@ def texts_with_copies(seed=1):
     return rows + ["", None, " \n ", "One word", "one WORD", "x"]
 
 
-@pytest.mark.parametrize("width,percent,tile", [(3, 90, 4_000_000), (5, 80, 4_000_000), (2, 80, 300)])
-def test_groups_equal_all_pairs(spark, width, percent, tile):
-    rows = list(enumerate(texts_with_copies()))
+def texts_with_a_common_passage(seed=2):
+    """Two large groups of near copies and many other texts, all of which hold the same passage."""
+    rnd = random.Random(seed)
+    words = [f"w{i}" for i in range(4000)]
+    passage = [f"p{i}" for i in range(40)]
+    rows = []
+    for base in [rnd.choices(words, k=150) for _ in range(2)]:
+        for _ in range(45):
+            copy = list(base)
+            copy[rnd.randrange(len(copy))] = rnd.choice(words)
+            rows.append(" ".join(copy + passage))
+    for _ in range(90):
+        rows.append(" ".join(rnd.choices(words, k=rnd.choice([2, 6, 12, 60, 200])) + passage))
+    rnd.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize(
+    "texts,width,percent,tile",
+    [
+        (texts_with_copies, 3, 90, 4_000_000),
+        (texts_with_copies, 5, 80, 4_000_000),
+        (texts_with_copies, 2, 80, 300),
+        (texts_with_a_common_passage, 5, 80, 4_000_000),
+        (texts_with_a_common_passage, 3, 90, 2_000),
+    ],
+)
+def test_groups_equal_all_pairs(spark, texts, width, percent, tile):
+    rows = list(enumerate(texts()))
     sets = {}
     for i, text in rows:
         words = WORD.findall((text or "").lower())

@@ -26,7 +26,7 @@ class Rules:
 
     least_words: int = 20
     most_repeated: int = 30
-    most_symbols: int = 50
+    most_symbols: int = 10
     worst_host: float = 0.5
 
 

@@ -47,6 +47,18 @@ def test_bad_hosts_lose_all_documents(spark):
     assert passing(docs.limit(0)).collect() == [] and judge(docs.limit(0)).collect() == []
 
 
+def test_texts_full_of_symbols_fail(spark):
+    words = [f"word{i}" for i in range(100)]
+    # Noise made up for the test: 30 symbols in 100 words, and 10 in 100, which is still allowed.
+    noisy, allowed = (" ".join(w + "|" * (i < n) for i, w in enumerate(words)) for n in (30, 10))
+    rows = [(i, noisy if i % 10 else " ".join(words), None, "noise", None) for i in range(200)]
+    rows += [(1000 + i, allowed if i % 2 else " ".join(words), None, "fine", None) for i in range(200)] + [(2000, noisy, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = {r.doc_id for r in judge(docs).where("kept").collect()}
+    assert kept == {*range(1000, 1200)}
+    assert {r.doc_id for r in passing(docs).collect()} == kept
+
+
 def test_language_of_unseen_texts(spark, docs):
     known, profiles = language_profiles(docs)
     assert known == ["aa", "bb"]

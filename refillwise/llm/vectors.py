@@ -129,23 +129,22 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, tile_rows: in
     Vectors link when their cosine in double precision is at least ``least``
     (above 0). n_links counts the other rows linked directly; component_id is the
     smallest vec_id that links reach, itself included; kept marks the row that
-    names its component. Vectors that are null, empty, zero, hold a null or
-    non-finite component or differ from the most common length link with
-    nothing. Equal vectors are compared once and counted as often as they
-    occur. Other columns, labels too, are ignored.
+    names its component. Only vectors with equally many components can link, so
+    each such size is compared on its own. Vectors that are null, empty, zero or
+    hold a null or non-finite component link with nothing. Equal vectors are
+    compared once and counted as often as they occur. Other columns, labels too,
+    are ignored.
     """
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     usable = F.expr(f"coalesce(size(embedding) > 0 and {finite} and exists(embedding, x -> x <> 0), false)")
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("vector"))
-    common = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    rows = rows.withColumn("node", F.expr(f"if(size(vector) = {common.size}, xxhash64(vector), null)"))
-    distinct = stored(
-        rows.where("node is not null").groupBy("node").agg(F.count("*").alias("n"), F.min("vec_id").alias("low"), F.first("vector").alias("vector")),
-        "distinct-vectors",
-    )
-    found = stored(_tile_links(distinct.select("node", "n", "vector"), common.size, least, tile_rows), "vector-links")
+    rows = rows.withColumn("node", F.expr("if(vector is null, null, xxhash64(vector))"))
+    distinct = rows.where("node is not null").groupBy("node").agg(F.count("*").alias("n"), F.min("vec_id").alias("low"), F.first("vector").alias("vector"))
+    distinct = stored(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for (size,) in distinct.groupBy("size").count().where("count > 1").select("size").orderBy("size").collect():
+        same_size = distinct.where(F.col("size") == size).select("node", "n", "vector")
+        found = found.unionByName(stored(_tile_links(same_size, size, least, tile_rows), "vector-links"))
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("linked"))
     groups = components(found.where("b is not null").select("a", "b"))
     named = distinct.select("node", "n", "low").join(counts, "node", "left").join(groups, "node", "left")

@@ -127,3 +127,19 @@ def test_vector_links_equal_all_pairs(spark, tile_rows):
     got = {tuple(r) for r in near_duplicate_vectors(vectors, tile_rows=tile_rows).collect()}
     assert got == {(i, degree[i], label[i], label[i] == i) for i, _ in rows}
     assert near_duplicate_vectors(vectors.limit(0)).collect() == []
+
+
+def test_vectors_of_every_size_link(spark):
+    random_ = np.random.default_rng(5)
+    rows = []
+    for size, n in ((8, 40), (3, 25), (1, 3), (5, 1)):
+        centres = random_.normal(size=(6, size))
+        rows += [[float(x) for x in centres[i % 6] + random_.normal(size=size) * 0.1 * (i % 3)] for i in range(n)]
+    rows = list(enumerate([*rows, rows[45], [2.0, 1.0], [2.0, 1.0], None]))
+    cosine = lambda a, b: np.dot(a, b) / np.sqrt(np.dot(a, a) * np.dot(b, b))
+    links = [(i, j) for i, a in rows for j, b in rows if i < j and a and b and len(a) == len(b) and cosine(a, b) >= 0.9]
+    assert {len(rows[i][1]) for i, _ in links} == {8, 3, 2, 1}
+    label = lowest_reachable([i for i, _ in rows], links)
+    want = {(i, sum(i in pair for pair in links), label[i], label[i] == i) for i, _ in rows}
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in near_duplicate_vectors(vectors, tile_rows=16).collect()} == want

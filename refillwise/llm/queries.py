@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillwise.llm import byte_pairs, jaccard, languages, line_runs, markov, packing, quality_model, quality_rules, token_files, vectors
+from refillwise.llm import byte_pairs, fingerprints, jaccard, languages, lexical_search, line_runs, manifest, markov, packing, quality_model, quality_rules, token_files, vectors
 from refillwise.llm.sums import learned_from
 from refillwise.session import work_folder
 
@@ -79,3 +79,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents packed into sequences of at most 4096 tokens."""
     return packing.pack(documents(spark, root), tokenizer_file())
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), 50)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit of its end, and how alike they are."""
+    return fingerprints.fingerprint_edits(documents(spark, root))
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against a manifest of all, after half of them have lost their line breaks."""
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents(spark, root).select(
+        "doc_id", "source", manifest.row_digest([*fields, F.col("text")]).alias("digest"), manifest.row_digest([*fields, text]).alias("present")
+    )
+    return manifest.prove(leaves, "source", ["doc_id", "digest"]).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )

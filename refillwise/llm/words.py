@@ -18,6 +18,9 @@ BATCH_ROWS = 60_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -61,16 +64,17 @@ class Texts:
     """Texts in one byte buffer, each followed by a line feed; null counts as empty.
 
     ``starts`` and ``ends`` bound each word; text i has the words
-    ``first[i]`` to ``first[i + 1] - 1``.
+    ``first[i]`` to ``first[i + 1] - 1``. ``separators`` flags the bytes that part
+    words; the line feed must be one of them.
     """
 
-    def __init__(self, texts: pa.Array | list[str | None]):
+    def __init__(self, texts: pa.Array | list[str | None], separators: np.ndarray = _SPACE):
         rows = [(t or "").encode("utf-8", "surrogatepass") for t in (texts.to_pylist() if isinstance(texts, pa.Array) else texts)]
         self.raw = b"\n".join([*rows, b""])
         self.data = np.frombuffer(self.raw, np.uint8)
         self.text_start = np.zeros(len(rows) + 1, np.int64)
         np.cumsum([len(r) + 1 for r in rows], out=self.text_start[1:])
-        space = _SPACE[self.data]
+        space = separators[self.data]
         before = np.ones_like(space)
         before[1:] = space[:-1]
         self.starts = np.flatnonzero(before & ~space)

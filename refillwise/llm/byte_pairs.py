@@ -12,7 +12,6 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 from unicodedata import normalize
 
 import numpy as np
@@ -82,12 +81,10 @@ class BytePairEncoder(TextEncoder):
                 ids += self._seen[piece]
         return ids
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def _ids_of(self, words: list[bytes]) -> list[list[int]]:
         if len(self._seen) > 200_000:
             self._seen.clear()
-        for h, word in zip(hashes, words):
-            ids = self._ids(word.decode("utf-8", "replace"))
-            self._words[h] = pack(f"<{len(ids)}I", *ids)
+        return [self._ids(word.decode("utf-8", "replace")) for word in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text of all ids, special tokens included, as the tokenizers library gives it."""

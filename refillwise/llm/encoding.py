@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from struct import pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from refillwise.llm.words import Texts
 
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 1_500_000
+KNOWN_IDS = 16 * KNOWN_WORDS
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 
@@ -40,7 +41,9 @@ class TextEncoder:
 
     The tokenizer must drop white space, read A-Z as a-z and part a word from a
     full stop or comma after it, so that a text's ids are those of its words in
-    turn. Words are remembered between calls, at most KNOWN_WORDS of them.
+    turn. Words are remembered between calls, about KNOWN_WORDS of them at most, in
+    flat arrays that take some 40 bytes a word: hashes in ascending order, and where
+    each word's ids begin and end.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,7 +51,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.vocabulary_size = self.tokenizer.get_vocab_size()
-        self._words: dict[int, bytes] = {}
+        self._forget()
         for text, parts in (("Ab\t\nab cd", "ab ab cd"), ("Words, of.", "words , of .")):
             if self._ids(text) != [i for part in parts.split() for i in self._ids(part)]:
                 raise ValueError("this tokenizer's ids depend on white space or case; texts can't be encoded word by word")
@@ -58,35 +61,54 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        known, rest = self._words, []
-        for h, word in zip(hashes, words):
+    def _forget(self) -> None:
+        self._hashes, self._ends = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._sizes, self._known_ids = np.zeros(0, np.int32), np.zeros(0, np.min_scalar_type(self.vocabulary_size))
+
+    def _ids_of(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of single words."""
+        found = [None] * len(words)
+        rest = []
+        for i, word in enumerate(words):
             if self._direct and word.isalpha():
-                ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
-                known[h] = pack(f"<{len(ids)}I", *ids)
+                found[i] = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
             else:
-                rest.append((h, word.decode("utf-8", "replace")))
-        for (h, _), encoded in zip(rest, self.tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
-            known[h] = pack(f"<{len(encoded)}I", *encoded.ids)
+                rest.append(i)
+        texts = [words[i].decode("utf-8", "replace") for i in rest]
+        for i, encoded in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[i] = encoded.ids
+        return found
+
+    def _learn(self, places: np.ndarray, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Put words that aren't known yet before those at ``places``."""
+        found = self._ids_of(words)
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter(chain.from_iterable(found), self._known_ids.dtype, int(sizes.sum()))
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._ends = np.insert(self._ends, places, len(self._known_ids) + np.cumsum(sizes))
+        self._sizes = np.insert(self._sizes, places, sizes)
+        self._known_ids = np.concatenate([self._known_ids, ids])
 
     def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text; null counts as empty."""
         read = Texts(texts)
         starts, ends = _part_marks(read)
         hashes, at, word = np.unique(read.hashes(starts, ends, lower=True), return_index=True, return_inverse=True)
-        if len(self._words) > KNOWN_WORDS:
-            self._words.clear()
-        listed = hashes.tolist()
-        missing = [i for i, h in enumerate(listed) if h not in self._words]
-        spans = zip(starts[at[missing]].tolist(), ends[at[missing]].tolist())
-        self._learn([listed[i] for i in missing], [read.raw[start:end] for start, end in spans])
-        found = [self._words[h] for h in listed]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first = np.cumsum(sizes) - sizes
+        if len(self._hashes) > KNOWN_WORDS or len(self._known_ids) > KNOWN_IDS:
+            self._forget()
+        place = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self._hashes)
+        new[inside] = self._hashes[place[inside]] != hashes[inside]
+        spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
+        self._learn(place[new], hashes[new], [read.raw[start:end] for start, end in spans])
+        place += np.cumsum(new) - new
+        sizes = self._sizes[place].astype(np.int64)
+        first = self._ends[place] - sizes
         per_word = sizes[word]
         total = np.concatenate([[0], np.cumsum(per_word)])
-        return ids[ranges(first[word], per_word)], np.diff(total[np.searchsorted(starts, read.text_start)])
+        ids = self._known_ids[ranges(first[word], per_word)].astype(np.uint32)
+        return ids, np.diff(total[np.searchsorted(starts, read.text_start)])
 
 
 @lru_cache(maxsize=2)

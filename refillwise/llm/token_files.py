@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     files = docs.select("doc_id", "text").orderBy("doc_id").mapInArrow(write, "file binary")
     # A row's bytes reach the file as they are; one row makes one file.
-    files.select(F.col("file").cast("string")).write.option("lineSep", end.decode("latin-1")).option("maxRecordsPerFile", 1).text(folder)
+    files.select(F.col("file").cast("string")).write.options(encoding="ISO-8859-1", lineSep=end.decode("latin-1"), maxRecordsPerFile=1).text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs = stored(files.mapInArrow(read, "path string, doc_id long, offset long, n_tokens long, ids_crc32 long"), "token-index")
     # One row per file: prefix sums give each file's base.
     totals = docs.groupBy("path").agg(F.sum("n_tokens").alias("n"))
-    base = F.sum("n").over(Window.orderBy("path")) - F.col("n")
+    # part-<task>-<job>-c<file of the task>: as numbers, since c1000 comes after c101.
+    task, file = (F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)[^/]*$", i).cast("long") for i in (1, 2))
+    base = F.sum("n").over(Window.orderBy(task, file)) - F.col("n")
     return docs.join(totals.select("path", base.alias("base")), "path").select(
         "doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )

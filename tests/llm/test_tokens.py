@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from refillwise.llm import encoding
 from refillwise.llm.byte_pairs import byte_pair_encoder, decode, encode, round_trip_digests
 from refillwise.llm.packing import best_fit, pack
 from refillwise.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -46,6 +48,32 @@ def test_token_files_round_trip(spark, docs, library, tmp_path):
     assert mapped == [(i, [*ids, 2]) for i, ids in sorted(ids_by_doc(docs, library).items())]
 
 
+def test_files_of_a_task_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    docs = spark.range(1100).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    # One document a batch gives one a file. Bytes of the end id may lie outside ASCII.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        write_token_files(docs.coalesce(1), str(tmp_path / "many"), FILE, end_id=200, file_ids=1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = read_token_files(spark, str(tmp_path / "many")).orderBy("doc_id").collect()
+    assert len(list((tmp_path / "many").glob("part-*-c1000*"))) > 0
+    assert [r.start for r in rows] == [2 * i for i in range(1100)]
+    first = TokenFile.map(str(min((tmp_path / "many").glob("part-*"))))
+    assert first[0].tolist()[1:] == [200]
+
+
+def test_a_full_memory_of_words_changes_nothing(library, monkeypatch):
+    texts = [" ".join(f"{a}{b}x{a}" for a in "abcdef") for b in "ghijkl"] + [t for t in ODD if t]
+    monkeypatch.setattr(encoding, "KNOWN_WORDS", 7)
+    encoder = encoding.TextEncoder(FILE)
+    for _ in range(2):
+        for text in texts:
+            ids, sizes = encoder.encode([text, None, text])
+            want = library.encode(text, add_special_tokens=False).ids
+            assert ids.tolist() == want * 2 and sizes.tolist() == [len(want), 0, len(want)]
+
+
 def test_no_documents_give_no_tokens(spark, docs, tmp_path):
     write_token_files(docs.limit(0), str(tmp_path / "none"), FILE)
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []

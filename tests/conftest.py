@@ -10,7 +10,11 @@ import os
 
 import pytest
 
+from refillwise.models.train import BoostingParams, train_score_models
 from refillwise.session import local_session
+from refillwise.sources import tables as tb
+
+FEW_TREES = BoostingParams(trees=10, depth=4)
 
 
 def data_dir(name: str) -> str:
@@ -37,3 +41,11 @@ def mid_root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def trained(spark, small_root, tmp_path_factory):
+    """A folder with small score models, and the summary of their training."""
+    model_dir = str(tmp_path_factory.mktemp("models"))
+    summary = train_score_models(tb.patients(spark, small_root), tb.activity(spark, small_root), model_dir, k=20, params=FEW_TREES)
+    return model_dir, summary

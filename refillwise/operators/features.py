@@ -137,6 +137,12 @@ def activity_summary(
     )
 
 
+def merged_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per patient from the summaries of several batches of their events, all as of the same time."""
+    sums = [c for c in parts.columns if c not in ("patient_id", "latest")]
+    return parts.groupBy("patient_id").agg(*[F.sum(c).alias(c) for c in sums], F.max("latest").alias("latest"))
+
+
 def summary_rates(summary: DataFrame) -> DataFrame:
     """Add the patient-wide rates derived from :func:`activity_summary` counts."""
     n = F.col("n_events")

@@ -152,9 +152,8 @@ def scores_from_summary(s: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _rows_with_scores(patients: DataFrame, activity: DataFrame, as_of) -> DataFrame:
+def _rows_with_scores(patients: DataFrame, scores: DataFrame) -> DataFrame:
     """Patient rows left-joined to their id's scores (null without activity)."""
-    scores = patient_scores(activity, as_of)
     joined = patients.join(scores, patients["id"] == scores["patient_id"], "left").drop("patient_id")
     return joined.withColumn(
         "price_sensitivity_score", price_sensitivity_col(grade_value(), F.col("short_refill_count"))
@@ -165,7 +164,7 @@ def price_sensitivity(
     patients: DataFrame, activity: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Price sensitivity per patient row, from the row's grade and the id's short refills."""
-    return _rows_with_scores(patients.select("id", "annual_income_grade"), activity, as_of).select(
+    return _rows_with_scores(patients.select("id", "annual_income_grade"), patient_scores(activity, as_of)).select(
         "id", "annual_income_grade", "short_refill_count", "price_sensitivity_score"
     )
 
@@ -204,12 +203,16 @@ def patient_matrix(
     One row per patient row, repeats kept. Adherence is null whenever any
     behaviour score is null (no activity, or an unreadable grade).
     """
-    profile_cols = patients.columns
-    rows = _rows_with_scores(patients, activity, as_of)
-    return rows.select(
-        *profile_cols,
+    return matrix_from_scores(patients, patient_scores(activity, as_of))
+
+
+def matrix_from_scores(patients: DataFrame, scores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The patient matrix from scores per patient id; ``keep`` names columns of these to return at the end."""
+    return _rows_with_scores(patients, scores).select(
+        *patients.columns,
         *BEHAVIOUR_SCORES,
         adherence_col(demographic=demographic_score_col()).alias("adherence_score"),
+        *keep,
     )
 
 

@@ -5,8 +5,8 @@
 - build the patient matrix (profile, four behaviour scores, adherence) and
   replace it, reporting per-column non-null counts;
 - append an activity batch exactly once, or upsert it by event id;
-- refresh the matrix after new activity by recomputing only the patients the
-  batch touched;
+- refresh the matrix after new activity by adding the batch to stored summaries
+  per patient;
 - describe the stored tables and run ad-hoc SQL over them.
 """
 
@@ -16,12 +16,14 @@ import datetime as _dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillwise.config import DEFAULT_AS_OF
+from refillwise.config import BEHAVIOUR_SCORES, DEFAULT_AS_OF
+from refillwise.functions import as_of_literal
+from refillwise.operators.features import activity_summary, merged_summaries
 from refillwise.operators.reports import column_completeness
-from refillwise.operators.scores import patient_matrix
+from refillwise.operators.scores import matrix_from_scores, patient_matrix, scores_from_summary
 from refillwise.session import work_folder
 from refillwise.sources import csv as csv_io
 from refillwise.sources import tables as tb
@@ -36,6 +38,11 @@ ACTIVITY = "activity_log"
 INCOME = "income_range_grade"
 MATRIX = "patient_matrix"
 
+SUMMARIES = "activity_summaries"
+
+# Fixed, since stored tables depend on it.
+MATRIX_BUCKETS = 128
+
 STORED_TABLES = (PATIENTS, ACTIVITY, INCOME, MATRIX)
 
 
@@ -106,26 +113,44 @@ def build_patient_matrix(
     return build_matrix_into(store, tb.patients(spark, root), tb.activity(spark, root), as_of)
 
 
-def refresh_patient_matrix(
-    store: TableStore, batch: DataFrame, batch_id: str, as_of: AsOf = DEFAULT_AS_OF
-) -> DataFrame:
-    """Append an activity batch and refresh the matrix for the patients it touches.
+def matrix_bucket(patient_id: str) -> Column:
+    """The bucket of a patient in the stored summaries and the matrix kept beside them."""
+    return F.pmod(F.xxhash64(F.col(patient_id)), F.lit(MATRIX_BUCKETS)).cast("int")
 
-    Patients untouched by the batch keep their stored rows; touched patients
-    are rescored from all of their stored activity. The result equals a full
-    rebuild with the same ``as_of``. Both steps record ``batch_id``, so a
-    restart after a stop neither appends the batch twice nor changes the result.
+
+def build_refreshable_matrix(
+    store: TableStore, patients: DataFrame, activity: DataFrame, as_of: AsOf = DEFAULT_AS_OF, batch_id: str | None = None
+) -> DataFrame:
+    """Store the patient matrix together with the activity summaries it follows from, both in buckets by patient."""
+    summaries = activity_summary(activity, as_of).withColumn("as_of", as_of_literal(as_of))
+    summaries = store.write_buckets(summaries, SUMMARIES, matrix_bucket("patient_id"), batch_id)
+    matrix = matrix_from_scores(patients, scores_from_summary(summaries))
+    return store.write_buckets(matrix, MATRIX, matrix_bucket("id"), batch_id)
+
+
+def refresh_patient_matrix(store: TableStore, batch: DataFrame, batch_id: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Append an activity batch and refresh the matrix of :func:`build_refreshable_matrix` for the patients it touches.
+
+    The batch is summarised alone and added to the stored summaries, so no earlier
+    activity is read. Only buckets with a patient of the batch are written anew;
+    the other files stay. The result equals a full rebuild. Event ages in the
+    summaries hold for one ``as_of``; another one needs a rebuild and raises
+    ``ValueError``. Every step records ``batch_id``, so after a stop at any step a
+    restart neither adds the batch twice nor changes the result.
     """
-    activity = store.append(batch, ACTIVITY, batch_id)
-    if store.applied(MATRIX, batch_id):
-        return store.read(MATRIX)
-    changed = batch.where(F.col("patient_id").isNotNull()).select(F.col("patient_id").alias("id")).distinct()
-    patients = store.read(PATIENTS)
-    touched_patients = patients.join(changed, "id", "left_semi")
-    touched_activity = activity.join(changed.withColumnRenamed("id", "patient_id"), "patient_id", "left_semi")
-    rescored = patient_matrix(touched_patients, touched_activity, as_of)
-    kept = store.read(MATRIX).join(changed, "id", "left_anti")
-    return store.replace(kept.unionByName(rescored), MATRIX, batch_id)
+    stored_as_of = store.read(SUMMARIES).select("as_of", (F.col("as_of") == as_of_literal(as_of)).alias("same")).first()
+    if stored_as_of and not stored_as_of["same"]:
+        raise ValueError(f"the stored summaries hold for {stored_as_of['as_of']}; build the matrix anew for another time")
+    store.append(batch, ACTIVITY, batch_id)
+    changes = activity_summary(batch, as_of)
+    touched = [r[0] for r in changes.select(matrix_bucket("patient_id")).distinct().collect()]
+    if not store.applied(SUMMARIES, batch_id):
+        parts = store.read_buckets(SUMMARIES, touched).drop("as_of").unionByName(changes)
+        merged = merged_summaries(parts).withColumn("as_of", as_of_literal(as_of))
+        store.write_buckets(merged, SUMMARIES, matrix_bucket("patient_id"), batch_id)
+    profiles = store.read_buckets(MATRIX, touched).drop(*BEHAVIOUR_SCORES, "adherence_score")
+    rescored = matrix_from_scores(profiles, scores_from_summary(store.read_buckets(SUMMARIES, touched)))
+    return store.write_buckets(rescored, MATRIX, matrix_bucket("id"), batch_id)
 
 
 # ------------------------------------------------------------------ activity batches

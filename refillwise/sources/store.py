@@ -14,7 +14,8 @@ midway. The store therefore never changes data files it has written:
 
 Appends list the earlier folders plus the new one, so existing rows are not
 rewritten; each append carries a batch id, and a batch already in the log is
-not appended again. Merges write a complete new version. One writer per table
+not appended again. Merges write a complete new version, or, in a table kept in
+buckets, new files for the buckets that changed. One writer per table
 at a time is assumed. Old versions stay on disk for readers still using them.
 
 A cluster with Delta Lake or Iceberg would use their MERGE INTO and atomic
@@ -29,7 +30,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +158,34 @@ class TableStore:
     def append(self, df: DataFrame, name: str, batch_id: str) -> DataFrame:
         return self.write(df, name, "append", batch_id)
 
+    # ------------------------------------------------------------ buckets
+
+    def _bucket_paths(self, head: dict | None) -> dict[int, str]:
+        return {int(path.rsplit("=", 1)[1]): path for path in (head or {}).get("paths") or []}
+
+    def write_buckets(self, df: DataFrame, name: str, bucket: Column, batch_id: str | None = None) -> DataFrame:
+        """Replace those buckets of a table that ``df`` has rows for; the files of all others stay in place.
+
+        ``bucket`` gives each row's bucket number; it is not stored as a column. A
+        recorded ``batch_id`` is skipped.
+        """
+        head = self.head(name)
+        if head is not None and batch_id and batch_id in (head.get("batch_ids") or []):
+            return self._read_paths(head)
+        path = self._new_data_path(name)
+        df.withColumn("bucket", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        written = {"paths": sorted({f.rsplit("/", 1)[0] for f in files})}
+        paths = self._bucket_paths(head) | self._bucket_paths(written)
+        self._commit(name, head, "merge", [paths[b] for b in sorted(paths)], df.schema, batch_id)
+        return self.read(name)
+
+    def read_buckets(self, name: str, buckets: Sequence[int]) -> DataFrame:
+        """The rows of some buckets of a table written by :meth:`write_buckets`."""
+        head = self.head(name)
+        paths = self._bucket_paths(head)
+        return self._read_paths(head | {"paths": [paths[b] for b in buckets if b in paths]})
+
     def applied(self, name: str, batch_id: str) -> bool:
         """Whether a batch id is already recorded on the table's newest version."""
         head = self.head(name)

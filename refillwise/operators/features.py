@@ -31,8 +31,9 @@ from refillwise.functions import as_of_literal, flag, parse_event_time, whole_da
 from refillwise.operators.joins import join_summary
 from refillwise.operators.ranking import rank_within_groups
 
-# Events without a time are ranked in slices of equal event-id prefix.
+# Events without a time are ranked in slices of equal event-id prefix, and these lie in spans of a shorter one.
 TIMELINE_ID_SLICE_CHARS = 12
+TIMELINE_ID_SPAN_CHARS = 9
 
 EVENT_FEATURE_COLUMNS = (
     "id",
@@ -246,13 +247,21 @@ def patient_timeline(patients: DataFrame, activity: DataFrame) -> DataFrame:
         "event_type",
         F.col("event_time").isNull().alias("time_missing"),
     )
-    slice_key = F.struct(
-        F.col("time_missing"),
-        F.date_trunc("minute", F.col("event_time")).cast("timestamp_ntz"),
-        F.when(F.col("time_missing"), F.substring("event_id", 1, TIMELINE_ID_SLICE_CHARS)),
-    )
+
+    def cut(unit: str, id_chars: int) -> Column:
+        return F.struct(
+            F.col("time_missing"),
+            F.date_trunc(unit, F.col("event_time")).cast("timestamp_ntz"),
+            F.when(F.col("time_missing"), F.substring("event_id", 1, id_chars)),
+        )
+
     ranked = rank_within_groups(
-        events, "patient_id", ["time_missing", "event_time", "event_id"], slice_key, "position"
+        events,
+        "patient_id",
+        ["time_missing", "event_time", "event_id"],
+        cut("minute", TIMELINE_ID_SLICE_CHARS),
+        cut("day", TIMELINE_ID_SPAN_CHARS),
+        "position",
     )
     # Unknown patients go last: ranking after a join by patient would keep that join's
     # partitioning, with all events of one patient in one task. The optimizer would move

@@ -15,8 +15,9 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillwise.config import BEHAVIOUR_SCORES, DEFAULT_AS_OF
@@ -236,6 +237,24 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
     return describe(stored_views(spark, root))
 
 
+def sample_rows(tables: dict[str, DataFrame], rows: int = 3) -> DataFrame:
+    """A few whole rows of each table as text, in column order, to read beside :func:`describe`.
+
+    Scores print in shortest form with at least one decimal; null stays null.
+    """
+    parts = [
+        df.limit(rows).select(F.lit(name).alias("table_name"), F.array(*[F.col(c).cast("string") for c in df.columns]).alias("row_values"))
+        for name, df in tables.items()
+    ]
+    number = F.row_number().over(Window.partitionBy("table_name").orderBy("row_values"))
+    return reduce(DataFrame.unionByName, parts).select("table_name", number.alias("sample_no"), "row_values")
+
+
+def table_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Three sample rows of each stored table."""
+    return sample_rows(stored_views(spark, root))
+
+
 DEFAULT_SQL = """
 SELECT patient_condition, count(*) AS patients, count(adherence_score) AS scored,
        avg(adherence_score) AS avg_adherence

@@ -91,3 +91,12 @@ def test_sql_query_takes_named_parameters(spark, small_root):
     sql = "SELECT count(*) AS n FROM patient_dtl WHERE age >= :min_age"
     got = storage.sql_query(spark, small_root, sql, {"min_age": 60}).collect()[0]["n"]
     assert got == tb.patients(spark, small_root).where(F.col("age") >= 60).count()
+
+
+def test_samples_are_whole_rows_of_their_tables(spark, small_root):
+    rows = storage.table_samples(spark, small_root).collect()
+    tables = storage.stored_views(spark, small_root)
+    assert sorted((r["table_name"], r["sample_no"]) for r in rows) == sorted((t, n) for t in tables for n in (1, 2, 3))
+    for name in ("activity_log", "patient_matrix"):
+        stored = {tuple(None if v is None else str(v).lower() if isinstance(v, bool) else str(v) for v in r) for r in tables[name].collect()}
+        assert all(tuple(r["row_values"]) in stored for r in rows if r["table_name"] == name)

@@ -186,6 +186,19 @@ class TableStore:
         paths = self._bucket_paths(head)
         return self._read_paths(head | {"paths": [paths[b] for b in buckets if b in paths]})
 
+    def upsert_buckets(self, batch: DataFrame, name: str, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+        """Put each row of ``batch``, whose keys are unique, in the place of the stored row with its keys, if any.
+
+        Only the buckets that these keys fall into are read and written. ``buckets``
+        must stay the same for a table.
+        """
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        if self.exists(name):
+            touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+            stored = self.read_buckets(name, touched).withColumn("_src", F.lit(0))
+            batch = latest_per_key(stored.unionByName(batch.withColumn("_src", F.lit(1))), keys, ["_src"]).drop("_src")
+        return self.write_buckets(batch, name, bucket)
+
     def applied(self, name: str, batch_id: str) -> bool:
         """Whether a batch id is already recorded on the table's newest version."""
         head = self.head(name)

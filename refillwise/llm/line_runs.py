@@ -41,10 +41,13 @@ def _runs(min_words: int) -> str:
         f"and a.n + levels[k][a.at - shiftleft(1, k)].n < {min_words}, "
         f"struct(a.at - shiftleft(1, k) as at, a.n + levels[k][a.at - shiftleft(1, k)].n as n), a)).at - 1"
     )
-    windows = (
-        f"filter(array_distinct(concat(transform(filled, (x, i) -> struct(i as first, {on} as stop)), "
-        f"transform(filled, (x, i) -> struct({back} as first, i + 1 as stop)))), w -> w.first >= 0 and w.stop <= size(filled))"
+    # A window's ends are coded as one number: Spark finds equal numbers by hash, but compares structs in pairs.
+    coded = (
+        f"array_distinct(concat(transform(filled, (x, i) -> shiftleft(cast(i as long), 32) + {on}), "
+        f"transform(filled, (x, i) -> shiftleft(cast({back} as long), 32) + i + 1)))"
     )
+    ends = f"transform({coded}, w -> struct(cast(shiftright(w, 32) as int) as first, cast(w & 4294967295 as int) as stop))"
+    windows = f"filter({ends}, w -> w.first >= 0 and w.stop <= size(filled))"
     level = "cast(floor(log2(w.stop - w.first)) as int)"
     rank = _let("k", level, "xxhash64(w.stop - w.first, levels[k][w.first].rank, levels[k][w.stop - shiftleft(1, k)].rank)")
     places = "transform(slice(filled, w.first + 1, w.stop - w.first), x -> x.place)"

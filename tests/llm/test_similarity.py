@@ -111,6 +111,39 @@ def test_later_copies_of_line_runs_go(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def plain_line_deletion(docs, min_words):
+    """Deleted lines per document: later copies of the shortest long enough runs from each line on and up to each line."""
+    first, runs = {}, []
+    for doc_id, text in sorted(docs):
+        lines = [(place, line) for place, line in enumerate(text.split("\n")) if WORD.search(line)]
+        words = [len(WORD.findall(line)) for _, line in lines]
+        spans = {(i, next((j for j in range(i + 1, len(lines) + 1) if sum(words[i:j]) >= min_words), None)) for i in range(len(lines))}
+        spans |= {(next((i for i in range(j - 1, -1, -1) if sum(words[i:j]) >= min_words), None), j) for j in range(1, len(lines) + 1)}
+        for i, j in sorted(s for s in spans if None not in s):
+            key = tuple(line for _, line in lines[i:j])
+            origin = first.setdefault(key, (doc_id, i))
+            if origin[0] != doc_id or i - origin[1] >= j - i:
+                runs.append((doc_id, [place for place, _ in lines[i:j]]))
+    gone = {doc_id: set() for doc_id, _ in docs}
+    for doc_id, places in runs:
+        gone[doc_id].update(places)
+    return gone
+
+
+def test_deleted_lines_equal_those_of_a_plain_scan(spark):
+    rnd = random.Random(6)
+    lines = [" ".join([f"l{i}"] * rnd.randint(1, 5)) for i in range(12)] + ["", "  "]
+    passages = [rnd.choices(lines, k=rnd.randint(2, 9)) for _ in range(8)]
+    docs = [(i, "\n".join(line for _ in range(rnd.randint(1, 5)) for line in rnd.choice(passages))) for i in range(60)]
+    docs.append((60, "\n".join(f"own line {i}" for i in range(3000))))
+    docs.append((61, docs[60][1]))
+    frame = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, n_lines int").repartition(4)
+    got = {r.doc_id: r for r in without_repeated_lines(frame, 8).collect()}
+    for (doc_id, gone), (_, text) in zip(plain_line_deletion(docs, 8).items(), docs):
+        rest = "\n".join(line for place, line in enumerate(text.split("\n")) if place not in gone)
+        assert (got[doc_id].text, got[doc_id].n_deleted, got[doc_id].n_lines) == (rest, len(gone), text.count("\n") + 1)
+
+
 @pytest.mark.parametrize("tile_rows", [4096, 40])
 def test_vector_links_equal_all_pairs(spark, tile_rows):
     random_ = np.random.default_rng(4)

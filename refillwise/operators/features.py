@@ -309,12 +309,13 @@ def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def days_covered(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Per known patient with a refill: the share of days since the first one on which medication was at hand.
+def covered_spans(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per known patient and day with refills: how many (n), and the dates they cover that earlier refills don't.
 
     ``deliveries`` holds each event id once. A refill that did not fail covers
-    its supply days from its own date on; a day counts once, and days from
-    ``as_of`` on don't count. Refills are first reduced to one row per patient
+    its supply days from its own date on; dates from ``as_of`` on don't count.
+    The dates are those from ``from`` up to but without ``stop`` (none if
+    ``stop`` is not later). Refills are first reduced to one row per patient
     and day, so the running window is bounded by the calendar, not by a
     patient's number of events.
     """
@@ -329,7 +330,16 @@ def days_covered(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime
     stop = F.least(F.date_add("day", F.col("supply")), end_day)
     earlier = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     spans = per_day.withColumn("stop", stop).withColumn("from", F.greatest("day", F.max("stop").over(earlier)))
-    out = spans.groupBy("patient_id").agg(
+    return spans.drop("supply")
+
+
+def days_covered(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per known patient with a refill: the share of days since the first one on which medication was at hand.
+
+    Refills and covered dates are those of :func:`covered_spans`; a day counts once.
+    """
+    end_day = F.to_date(as_of_literal(as_of))
+    out = covered_spans(patients, deliveries, as_of).groupBy("patient_id").agg(
         F.sum("n").cast("bigint").alias("refills"),
         F.min("day").alias("first_refill"),
         F.sum(F.greatest(F.date_diff("stop", "from"), F.lit(0))).cast("bigint").alias("covered_days"),

@@ -175,6 +175,22 @@ def monthly_snapshots(
     )
 
 
+def scored_rows(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
+    """Per snapshot and patient row: the four behaviour scores and the adherence score then."""
+    times = _snapshot_times(first, last)
+    joined = _with_profiles(patients, monthly_patient_scores(activity, times), times)
+    price = price_sensitivity_col(grade_value(), F.col("short_refill_count"))
+    return joined.select(
+        "as_of",
+        "id",
+        price.alias("price_sensitivity_score"),
+        "awareness_score",
+        "coverage_confusion_score",
+        "refill_reminder_score",
+        adherence_col(price=price, demographic=demographic_score_col()).alias("adherence_score"),
+    )
+
+
 def monthly_changes(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
     """Per patient row and snapshot after the first: adherence then, a month earlier, and the change.
 

@@ -526,16 +526,49 @@ _LATEST_CTE = f"""{_PARSED_CTE},
 latest AS (SELECT * FROM (SELECT *, row_number() OVER () AS place FROM parsed)
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY place DESC) = 1)"""
 
-DAYS_COVERED_BY_PATIENT_SQL = f"""WITH {_LATEST_CTE},
+_COVERED_CTE = f"""{_LATEST_CTE},
 refills AS (SELECT patient_id, CAST(event_time AS DATE) AS day, supply_days FROM latest
   WHERE contains(lower(event_type), 'refill') AND coalesce(lower(event_outcome) NOT IN ('failed', 'abandoned'), TRUE)
     AND supply_days > 0 AND CAST(event_time AS DATE) < DATE '2025-06-01' AND patient_id IN (SELECT id FROM patient_dtl)),
-days AS (SELECT DISTINCT patient_id, day + CAST(unnest(range(supply_days)) AS INTEGER) AS covered FROM refills),
+days AS (SELECT DISTINCT patient_id, day + CAST(unnest(range(supply_days)) AS INTEGER) AS covered FROM refills)"""
+
+DAYS_COVERED_BY_PATIENT_SQL = f"""WITH {_COVERED_CTE},
 n AS (SELECT patient_id, count(*) AS covered_days FROM days WHERE covered < DATE '2025-06-01' GROUP BY patient_id)
 SELECT patient_id, count(*) AS refills, min(day) AS first_refill, DATE '2025-06-01' - min(day) AS window_days,
   any_value(covered_days) AS covered_days, any_value(covered_days) / (DATE '2025-06-01' - min(day)) AS proportion_covered
 FROM refills JOIN n USING (patient_id) GROUP BY patient_id"""
 
+# Each covered date with the next one; a stop is the date after a covered one that 30 dates without cover follow.
+THERAPY_PERSISTENCE_CURVE_SQL = f"""WITH {_COVERED_CTE},
+steps AS (SELECT patient_id, covered, lead(covered) OVER (PARTITION BY patient_id ORDER BY covered) AS following
+  FROM days WHERE covered < DATE '2025-06-01'),
+courses AS (SELECT patient_id, min(covered) AS first,
+    min(covered + 1) FILTER (coalesce(following, DATE '2025-06-01') - covered - 1 >= 30) AS stopped_on
+  FROM steps GROUP BY patient_id),
+times AS (SELECT CAST(date_trunc('month', first) AS DATE) AS start_month, stopped_on IS NOT NULL AS has_stopped,
+    coalesce(stopped_on, DATE '2025-05-02') - first AS t FROM courses WHERE first < DATE '2025-05-02'),
+stops AS (SELECT start_month, t AS day, count(*) AS stopped FROM times WHERE has_stopped GROUP BY ALL),
+risk AS (SELECT s.start_month, s.day, count(*) AS at_risk, any_value(s.stopped) AS stopped
+  FROM stops s JOIN times t ON t.start_month = s.start_month AND t.t >= s.day GROUP BY s.start_month, s.day)
+SELECT start_month, day, at_risk, stopped,
+  product(1 - stopped / at_risk) OVER (PARTITION BY start_month ORDER BY day) AS persistent_share FROM risk"""
+
+_LONG_SCORES = " UNION ALL ".join(
+    f"SELECT as_of, id, '{c}' AS score, {c} AS value FROM snapshots"
+    for c in ("price_sensitivity_score", "awareness_score", "coverage_confusion_score", "refill_reminder_score", "adherence_score")
+)
+
+SCORE_VALIDATION_BY_MONTH_SQL = f"""WITH {_COVERED_CTE},
+snapshots AS (SELECT * FROM ({_ALL_SNAPSHOT_SCORES}) WHERE as_of < TIMESTAMP '2025-06-01 00:00:00'),
+long AS ({_LONG_SCORES}),
+begun AS (SELECT patient_id, min(day) AS first FROM refills GROUP BY patient_id),
+cover AS (SELECT patient_id, date_trunc('month', covered) AS as_of, count(*) AS covered FROM days GROUP BY ALL)
+SELECT l.as_of, score, CAST(least(floor(value * 10), CASE WHEN value IS NOT NULL THEN 9 END) AS INTEGER) AS tenth,
+  count(*) AS patients, avg(coalesce(covered, 0) / date_diff('day', l.as_of, l.as_of + INTERVAL 1 MONTH)) AS mean_next_cover
+FROM long l JOIN begun b ON b.patient_id = l.id AND b.first < l.as_of
+LEFT JOIN cover c ON c.patient_id = l.id AND c.as_of = l.as_of
+GROUP BY l.as_of, score, tenth"""
+
 REFILLS_AFTER_REMINDERS_SQL = f"""WITH {_LATEST_CTE},
 waits AS (SELECT r.id, any_value(r.channel) AS channel, any_value(coalesce(r.refill_reminder_response, FALSE)) AS responded,
     min(epoch_us(f.event_time) - epoch_us(r.event_time)) AS wait

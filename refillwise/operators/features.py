@@ -309,21 +309,29 @@ def refill_gaps(patients: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def completed_refill() -> Column:
+    """Whether an event is a refill that did not fail and has a supply (never null)."""
+    completed = ~F.coalesce(F.lower("event_outcome").isin("failed", "abandoned"), F.lit(False))
+    return F.coalesce(F.lower("event_type").contains("refill") & completed & (F.col("supply_days") > 0), F.lit(False))
+
+
 def covered_spans(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`spans_of_refills` for the completed refills of an activity log that holds each event id once."""
+    refills = deliveries.where(completed_refill() & F.col("patient_id").isNotNull())
+    return spans_of_refills(patients, with_event_time(refills).withColumn("day", F.to_date("event_time")), as_of)
+
+
+def spans_of_refills(patients: DataFrame, refills: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Per known patient and day with refills: how many (n), and the dates they cover that earlier refills don't.
 
-    ``deliveries`` holds each event id once. A refill that did not fail covers
-    its supply days from its own date on; dates from ``as_of`` on don't count.
-    The dates are those from ``from`` up to but without ``stop`` (none if
-    ``stop`` is not later). Refills are first reduced to one row per patient
-    and day, so the running window is bounded by the calendar, not by a
-    patient's number of events.
+    A refill (patient_id, day, supply_days) covers its supply days from its own
+    date on; dates from ``as_of`` on don't count. The dates are those from
+    ``from`` up to but without ``stop`` (none if ``stop`` is not later).
+    Refills are first reduced to one row per patient and day, so the running
+    window is bounded by the calendar, not by a patient's number of events.
     """
     end_day = F.to_date(as_of_literal(as_of))
-    completed = ~F.coalesce(F.lower("event_outcome").isin("failed", "abandoned"), F.lit(False))
-    refills = deliveries.where(F.lower("event_type").contains("refill") & completed & (F.col("supply_days") > 0))
-    days = with_event_time(refills.where(F.col("patient_id").isNotNull())).withColumn("day", F.to_date("event_time"))
-    per_day = days.where(F.col("day") < end_day).groupBy("patient_id", "day").agg(
+    per_day = refills.where(F.col("day") < end_day).groupBy("patient_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.max("supply_days").alias("supply")
     )
     per_day = of_known_patients(per_day, patients)

@@ -538,6 +538,12 @@ SELECT patient_id, count(*) AS refills, min(day) AS first_refill, DATE '2025-06-
   any_value(covered_days) AS covered_days, any_value(covered_days) / (DATE '2025-06-01' - min(day)) AS proportion_covered
 FROM refills JOIN n USING (patient_id) GROUP BY patient_id"""
 
+BREAKS_IN_COVER_SQL = f"""WITH {_COVERED_CTE},
+steps AS (SELECT patient_id, covered + 1 AS run_out, lead(covered) OVER (PARTITION BY patient_id ORDER BY covered) AS resumed
+  FROM days WHERE covered < DATE '2025-06-01')
+SELECT patient_id, run_out, resumed, coalesce(resumed, DATE '2025-06-01') - run_out AS days_out
+FROM steps WHERE run_out < coalesce(resumed, DATE '2025-06-01')"""
+
 # Each covered date with the next one; a stop is the date after a covered one that 30 dates without cover follow.
 THERAPY_PERSISTENCE_CURVE_SQL = f"""WITH {_COVERED_CTE},
 steps AS (SELECT patient_id, covered, lead(covered) OVER (PARTITION BY patient_id ORDER BY covered) AS following

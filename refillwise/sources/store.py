@@ -186,13 +186,13 @@ class TableStore:
         paths = self._bucket_paths(head)
         return self._read_paths(head | {"paths": [paths[b] for b in buckets if b in paths]})
 
-    def upsert_buckets(self, batch: DataFrame, name: str, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+    def upsert_buckets(self, batch: DataFrame, name: str, keys: Sequence[str], buckets: int = 64, bucket_by: Sequence[str] | None = None) -> DataFrame:
         """Put each row of ``batch``, whose keys are unique, in the place of the stored row with its keys, if any.
 
-        Only the buckets that these keys fall into are read and written. ``buckets``
-        must stay the same for a table.
+        Only the buckets that these keys fall into are read and written. ``buckets``, and
+        ``bucket_by`` (some of the keys; all by default), must stay the same for a table.
         """
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        bucket = hash_bucket(bucket_by or keys, buckets)
         if self.exists(name):
             touched = [r[0] for r in batch.select(bucket).distinct().collect()]
             stored = self.read_buckets(name, touched).withColumn("_src", F.lit(0))
@@ -234,6 +234,11 @@ class TableStore:
         return self.read(name)
 
 
+def hash_bucket(keys: Sequence[str], buckets: int = 64) -> Column:
+    """The bucket that a row's keys fall into."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_cols`` (a partial aggregate)."""
     others = [c for c in df.columns if c not in keys]

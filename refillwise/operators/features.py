@@ -322,7 +322,7 @@ def covered_spans(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetim
 
 
 def spans_of_refills(patients: DataFrame, refills: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Per known patient and day with refills: how many (n), and the dates they cover that earlier refills don't.
+    """Per known patient and day with refills: how many (n), the longest supply, and the dates they cover that earlier refills don't.
 
     A refill (patient_id, day, supply_days) covers its supply days from its own
     date on; dates from ``as_of`` on don't count. The dates are those from
@@ -337,8 +337,7 @@ def spans_of_refills(patients: DataFrame, refills: DataFrame, as_of: _dt.datetim
     per_day = of_known_patients(per_day, patients)
     stop = F.least(F.date_add("day", F.col("supply")), end_day)
     earlier = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    spans = per_day.withColumn("stop", stop).withColumn("from", F.greatest("day", F.max("stop").over(earlier)))
-    return spans.drop("supply")
+    return per_day.withColumn("stop", stop).withColumn("from", F.greatest("day", F.max("stop").over(earlier)))
 
 
 def days_covered(patients: DataFrame, deliveries: DataFrame, as_of: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:

@@ -4,7 +4,7 @@ Rotated to principal axes, most of a vector's length lies in its leading
 dimensions. A tile multiplies those first; what the others can still add is
 bounded by the lengths of the remainders, and pairs that can't reach the
 threshold are dropped before the other dimensions are read. Tiles follow the
-first principal coordinate, and two tiles too far apart on it are never paired.
+first principal coordinate, and a vector is sent only to tiles near enough on it.
 """
 
 from __future__ import annotations
@@ -89,12 +89,11 @@ def _tile_links(vectors: DataFrame, size: int, least: float, tile_rows: int) ->
     edges = F.array(*map(F.lit, cuts)).cast("array<double>")
     tile_of = lambda x: F.size(F.filter(edges, lambda cut: cut <= x))
     tiled = placed.withColumns({"tile": tile_of(F.col("first")), "low": tile_of(F.col("first") - reach), "high": tile_of(F.col("first") + reach)})
-    bounds = tiled.groupBy("tile").agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
-    pairs = {(r.tile, t) for r in bounds for t in range(r.tile, r.high + 1)}
-    partners = vectors.sparkSession.createDataFrame(
-        [(t, i, j) for i, j in sorted(pairs) for t in {i, j}], "tile int, left int, right int"
-    )
-    dealt = tiled.select("node", "n", "vector", "tile").join(partners, "tile")
+    # A vector goes only to those pairs of its tile with another that may hold a partner within reach.
+    pairs = F.expr("""explode(concat(
+        transform(sequence(low, tile), t -> struct(t as left, tile as right)),
+        filter(transform(sequence(tile, high), t -> struct(tile as left, t as right)), p -> p.right > p.left)))""")
+    dealt = tiled.select("node", "n", "vector", "tile", pairs.alias("pair")).select("node", "n", "vector", "tile", "pair.*")
 
     def compare(table: pa.Table) -> pa.Table:
         left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()

@@ -86,7 +86,8 @@ def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> Dat
 
     The score rises from 0 to 1 with the lead of the best cosine over the
     others. A text that is null or has no letter is ``und`` with score 0, as is
-    every text if no language was learned. Only the text counts.
+    every text if no language was learned. Of languages that fit equally well,
+    the first in alphabetical order is taken. Only the text counts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,14 +3,17 @@
 import itertools
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from refillwise.llm.languages import identify, language_profiles
 from refillwise.llm.markov import HiddenMarkovModel, score_texts
 from refillwise.llm.quality_model import good_documents, isotonic, score_quality
-from refillwise.llm.quality_rules import judge, passing
+from refillwise.llm.quality_rules import judge, passing, rule_counts
 
 DOCS = "doc_id long, text string, lang string, source string, score string"
 KINDS = {"aa": "the and of with house street there".split(), "bb": "der und ein mit haus straße über".split()}
@@ -36,6 +39,24 @@ def test_rule_counts(spark):
     assert got[3] == (30, 50, 0, 0, 0, False, True)
 
 
+def plain_counts(text):
+    """The five counts of a text, word by word."""
+    split = lambda t: [w for w in re.split("[ \\t-\\r]+", t) if w]
+    words, lines = split(text), [line for line in text.split("\n") if split(line)]
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    repeated = {i + k for i, w in enumerate(windows) if w in often for k in range(8)}
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_rule_counts_equal_a_plain_count():
+    rnd = random.Random(2)
+    texts = ["".join(rnd.choice(["a", "b", "é", "|"]) + rnd.choice([" ", " ", "\n", "\t", "", "\u00a0"]) for _ in range(n)) for n in [*range(60), 300, 300, 50_000]]
+    texts += [texts[-2], " \n\n ", "\n".join(["one line of the text"] * 5000)]
+    got = zip(*(c.tolist() for c in rule_counts(pa.array(texts))))
+    assert list(got) == [plain_counts(t) for t in texts]
+
+
 def test_bad_hosts_lose_all_documents(spark):
     good = " ".join(f"word{i}" for i in range(40))
     rows = [(i, good if i % 10 == 0 else "too short", None, "bad", None) for i in range(200)]
@@ -70,6 +91,12 @@ def test_language_of_unseen_texts(spark, docs):
     assert {r.lang_pred for r in identify(docs, known, profiles).collect()} == {"und"}
 
 
+def test_first_language_wins_a_tie(spark):
+    same = spark.createDataFrame([(i, "the same words", lang, None, None) for i, lang in enumerate(["xx", "bb", "cc"])], DOCS)
+    got = identify(same, *language_profiles(same)).collect()
+    assert {r.lang_pred for r in got} == {"bb"} and all(abs(r.score - 1 / 3) < 1e-9 for r in got)
+
+
 def test_quality_of_unseen_texts(spark):
     rows = [(i, text.upper().replace(" ", "!! ") if i % 4 == 0 else text, lang, s, None) for i, text, lang, s, _ in sentences(300)]
     docs = spark.createDataFrame([*rows, (900, None, None, None, None)], DOCS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from refillwise.config import DEFAULT_AS_OF
 from refillwise.models.lapse import fit_lapse_model, lapse_probability, patients_at_risk
-from refillwise.operators.features import covered_spans
+from refillwise.operators.features import COVER_COLUMNS, covered_spans
 from refillwise.plans.storage import latest_deliveries
 from refillwise.session import checkpoint_root, work_folder
 from refillwise.sources import tables as tb
@@ -38,7 +38,7 @@ def refill_lapse_forecast(
     store = TableStore(spark, store_root or work_folder(spark, "lapses"))
     months = _months_around(as_of.date(), MONTHS_LEARNED + 1)
     patients = tb.patients(spark, root)
-    spans = covered_spans(patients, latest_deliveries(spark, root), months[-2].isoformat() + " 00:00:00")
+    spans = covered_spans(patients, latest_deliveries(spark, root, COVER_COLUMNS), months[-2].isoformat() + " 00:00:00")
     risks = patients_at_risk(patients, spans, months).checkpoint()
     judged, current = (F.lit(m) for m in months[-3:-1])
     model = fit_lapse_model(risks.where(F.col("month") < judged))

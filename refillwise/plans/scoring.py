@@ -135,21 +135,21 @@ def score_drift_by_state(
 
 def days_covered_by_patient(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Per patient, the share of days covered by the supply of a refill."""
-    return feat.days_covered(tb.patients(spark, root), latest_deliveries(spark, root), as_of)
+    return feat.days_covered(tb.patients(spark, root), latest_deliveries(spark, root, feat.COVER_COLUMNS), as_of)
 
 
 def refills_after_reminders(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Per channel and response, how many reminders a refill request followed within a week."""
-    return feat.refills_after_reminders(latest_deliveries(spark, root), as_of)
+    return feat.refills_after_reminders(latest_deliveries(spark, root, feat.REMINDER_COLUMNS), as_of)
 
 
 def therapy_persistence_curve(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF, gap_days: int = 30) -> DataFrame:
     """Share of patients still on medication by days since their first refill, per starting month."""
-    return cover.persistence_curve(tb.patients(spark, root), latest_deliveries(spark, root), as_of, gap_days)
+    return cover.persistence_curve(tb.patients(spark, root), latest_deliveries(spark, root, feat.COVER_COLUMNS), as_of, gap_days)
 
 
 def score_validation_by_month(
     spark: SparkSession, root: str, first: str = "2024-12-01", last: str = "2025-06-01", as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Per monthly snapshot and score level, the medication cover in the month that followed."""
-    return cover.score_validation(tb.patients(spark, root), tb.activity(spark, root), latest_deliveries(spark, root), first, last, as_of)
+    return cover.score_validation(tb.patients(spark, root), tb.activity(spark, root), latest_deliveries(spark, root, feat.COVER_COLUMNS), first, last, as_of)

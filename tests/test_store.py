@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from refillwise.sources.store import TableExistsError, TableStore
+from refillwise.sources.store import TableExistsError, TableStore, latest_per_key
 
 
 def rows(df):
@@ -46,6 +46,12 @@ def test_merge_keeps_latest_delivery_per_key(spark, tmp_path):
     assert rows(store.read("t")) == [("e1", "z"), ("e2", "w"), ("e3", "q")]
 
 
+def test_latest_row_is_chosen_without_carrying_its_order(spark):
+    rows_in = spark.createDataFrame([("e1", "x", "f1", 0), ("e1", "z", "f2", 0)], "id string, v string, file string, row long")
+    latest = latest_per_key(rows_in, ["id"], ["file", "row"])
+    assert latest.columns == ["id", "v"] and rows(latest) == [("e1", "z")]
+
+
 def test_fail_mode_refuses_existing_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     df = spark.createDataFrame([(1,)], "k int")

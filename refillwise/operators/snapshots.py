@@ -103,8 +103,10 @@ def monthly_patient_scores(activity: DataFrame, times: list[Column]) -> DataFram
             ).alias("latest"),
         )
     )
+    # Buckets share no event time, so from here on ids break no tie and needn't be copied to every snapshot.
+    latest = F.struct("latest.event_time", "latest.f_response", "latest.f_session")
     rolled = (
-        per_bucket.withColumn("as_of", F.explode(snapshot_times))
+        per_bucket.withColumn("latest", latest).withColumn("as_of", F.explode(snapshot_times))
         # coalesce keeps the optimizer from inferring "bucket is not null"
         # and pushing that (with the time parsing) into the scan.
         .where(F.coalesce(F.col("as_of") >= F.col("bucket"), F.lit(False)))
@@ -149,8 +151,9 @@ def _with_profiles(patients: DataFrame, scores: DataFrame, times: list[Column],
     rows = patients.select(*profile, *[c for c in carry if c not in profile]).withColumn(
         "as_of", F.explode(F.array(*times))
     )
+    # Hashing the scores spares sorts of both sides, each of which holds its rows in memory.
     return rows.join(
-        scores,
+        scores.hint("shuffle_hash"),
         (rows["as_of"] == scores["as_of"]) & (rows["id"] == scores["patient_id"]),
         "left",
     ).drop(scores["as_of"])

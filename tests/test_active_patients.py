@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from refillwise.operators import features as feat
+from refillwise.operators.snapshots import monthly_snapshots
 from refillwise.sources.tables import ACTIVITY_SCHEMA, PATIENT_SCHEMA
 
 
@@ -28,3 +29,10 @@ def test_waits_are_found_without_a_sliding_window(spark):
     # A refill at the reminder's own time doesn't follow it; one a week later does, one a second after that doesn't.
     assert [tuple(r) for r in out.collect()] == [("app", False, 2, 1, 0.5, 168.0)]
     assert "unboundedpreceding" in _optimized(out)
+
+
+def test_snapshots_are_joined_without_sorting_both_sides(spark):
+    """Each patient row is there once per snapshot, and a sort would hold them all in memory."""
+    patients, activity = (spark.createDataFrame([], s) for s in (PATIENT_SCHEMA, ACTIVITY_SCHEMA))
+    plan = monthly_snapshots(patients, activity, "2025-01-01", "2025-03-01")._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

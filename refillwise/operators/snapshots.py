@@ -218,14 +218,21 @@ def monthly_changes(patients: DataFrame, activity: DataFrame, first: str, last:
 
 
 def score_drift_by_state(patients: DataFrame, activity: DataFrame, first: str, last: str) -> DataFrame:
-    """Per snapshot and state: patient rows, rows with events by then, and the mean of each behaviour score."""
+    """Per snapshot and state: patient rows, rows with events by then, and the mean of each behaviour score.
+
+    Scores have two decimals and are summed as such, so the means don't depend on the order of the rows.
+    """
+
+    def mean(score: Column | str) -> Column:
+        return F.try_divide(F.sum((F.col(score) if isinstance(score, str) else score).cast("decimal(20,2)")).cast("double"), F.count(score))
+
     times = _snapshot_times(first, last)
     joined = _with_profiles(patients, monthly_patient_scores(activity, times), times)
     return joined.groupBy("as_of", "state").agg(
         F.count(F.lit(1)).alias("patients"),
         F.count("n_events").alias("active_patients"),
-        F.avg(price_sensitivity_col(grade_value(), F.col("short_refill_count"))).alias("mean_price_sensitivity"),
-        F.avg("awareness_score").alias("mean_awareness"),
-        F.avg("coverage_confusion_score").alias("mean_coverage_confusion"),
-        F.avg("refill_reminder_score").alias("mean_refill_reminder"),
+        mean(price_sensitivity_col(grade_value(), F.col("short_refill_count"))).alias("mean_price_sensitivity"),
+        mean("awareness_score").alias("mean_awareness"),
+        mean("coverage_confusion_score").alias("mean_coverage_confusion"),
+        mean("refill_reminder_score").alias("mean_refill_reminder"),
     )

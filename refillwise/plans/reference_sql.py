@@ -519,7 +519,7 @@ SELECT as_of, id, previous_score, adherence_score, adherence_score - previous_sc
 FROM paired WHERE as_of > TIMESTAMP '{_SNAPSHOT_TIMES[0]} 00:00:00'"""
 
 SCORE_DRIFT_BY_STATE_SQL = f"""SELECT as_of, state, count(*) AS patients, count(awareness_score) AS active_patients,
-  avg(price_sensitivity_score), avg(awareness_score), avg(coverage_confusion_score), avg(refill_reminder_score)
+  CAST(sum(CAST(price_sensitivity_score AS DECIMAL(20, 2))) AS DOUBLE) / count(price_sensitivity_score), CAST(sum(CAST(awareness_score AS DECIMAL(20, 2))) AS DOUBLE) / count(awareness_score), CAST(sum(CAST(coverage_confusion_score AS DECIMAL(20, 2))) AS DOUBLE) / count(coverage_confusion_score), CAST(sum(CAST(refill_reminder_score AS DECIMAL(20, 2))) AS DOUBLE) / count(refill_reminder_score)
 FROM ({_ALL_SNAPSHOT_SCORES}) GROUP BY as_of, state"""
 
 _LATEST_CTE = f"""{_PARSED_CTE},

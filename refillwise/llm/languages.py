@@ -99,7 +99,8 @@ def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> Dat
                 own = slice(bounds[i], bounds[i + 1])
                 vector = bundle(runs[own], counts[own])
                 cosines = profiles @ vector / max(np.linalg.norm(vector), 1e-12)
-                found[i] = languages[int(cosines.argmax())]
+                # Equal profiles may differ in the last bits of their products.
+                found[i] = languages[int((cosines >= cosines.max() - 1e-12).argmax())]
                 score[i] = 1 / np.exp(SHARPNESS * (cosines - cosines.max())).sum()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found), pa.array(score)], ["doc_id", "lang_pred", "score"])
 

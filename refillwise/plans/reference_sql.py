@@ -557,7 +557,7 @@ stops AS (SELECT start_month, t AS day, count(*) AS stopped FROM times WHERE has
 risk AS (SELECT s.start_month, s.day, count(*) AS at_risk, any_value(s.stopped) AS stopped
   FROM stops s JOIN times t ON t.start_month = s.start_month AND t.t >= s.day GROUP BY s.start_month, s.day)
 SELECT start_month, day, at_risk, stopped,
-  product(1 - stopped / at_risk) OVER (PARTITION BY start_month ORDER BY day) AS persistent_share FROM risk"""
+  list_reduce(list(1 - stopped / at_risk) OVER (PARTITION BY start_month ORDER BY day), lambda x, y: x * y) AS persistent_share FROM risk"""
 
 _LONG_SCORES = " UNION ALL ".join(
     f"SELECT as_of, id, '{c}' AS score, {c} AS value FROM snapshots"
@@ -570,7 +570,7 @@ long AS ({_LONG_SCORES}),
 begun AS (SELECT patient_id, min(day) AS first FROM refills GROUP BY patient_id),
 cover AS (SELECT patient_id, date_trunc('month', covered) AS as_of, count(*) AS covered FROM days GROUP BY ALL)
 SELECT l.as_of, score, CAST(least(floor(value * 10), CASE WHEN value IS NOT NULL THEN 9 END) AS INTEGER) AS tenth,
-  count(*) AS patients, avg(coalesce(covered, 0) / date_diff('day', l.as_of, l.as_of + INTERVAL 1 MONTH)) AS mean_next_cover
+  count(*) AS patients, sum(coalesce(covered, 0)) / (count(*) * date_diff('day', l.as_of, l.as_of + INTERVAL 1 MONTH)) AS mean_next_cover
 FROM long l JOIN begun b ON b.patient_id = l.id AND b.first < l.as_of
 LEFT JOIN cover c ON c.patient_id = l.id AND c.as_of = l.as_of
 GROUP BY l.as_of, score, tenth"""
